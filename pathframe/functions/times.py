@@ -48,3 +48,21 @@ def cos_time(time: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, with microseconds, as a double."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def ntz_to_instant(col: Column) -> Column:
+    """Wall-clock TIMESTAMP_NTZ as the TIMESTAMP instant of that clock in UTC.
+
+    Zone-free (no session-zone cast), so event-time windows built on it align
+    to whole hours of the wall clock whatever the session zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col))
+
+
+def instant_to_ntz(col: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    micros = F.unix_micros(col)
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
