@@ -97,7 +97,7 @@ FROM clean GROUP BY plate, time HAVING count(*) > 1
 
 ARRIVAL_LAG_BY_FILE_SQL = "WITH " + CLEAN_CTE + """,
 lagged AS (
-  SELECT file_name, t_parsed, epoch_us(received_at) / 1e6 - epoch_us(t_parsed) / 1e6 AS lag,
+  SELECT file_name, t_parsed, (epoch_us(received_at) - epoch_us(t_parsed)) / 1e6 AS lag,
          strptime(regexp_extract(file_name, '([0-9]{4}_[0-9]{2}_[0-9]{2})\\.csv$', 1), '%Y_%m_%d')::DATE AS file_day
   FROM parsed WHERE t_parsed IS NOT NULL)
 SELECT file_name, count(*) AS n_rows, count(*) FILTER (WHERE lag > 3600) AS n_late,

@@ -45,21 +45,36 @@ def _norm(v, digits):
     return v
 
 
+def _sorted(rows, digits):
+    keyed = [(repr(tuple(_norm(v, 9) for v in r)), tuple(_norm(v, 12) for v in r)) for r in rows]
+    return [r for _, r in sorted(keyed, key=lambda kv: kv[0])]
+
+
 def rows_of_spark(df, digits=6):
     cols = df.columns
-    return sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr), cols
+    return _sorted([tuple(r[c] for c in cols) for r in df.collect()], digits), cols
 
 
 def rows_of_duck(con, sql, cols, digits=6):
     rel = con.sql(sql)
     names = rel.columns
     out = [dict(zip(names, r)) for r in rel.fetchall()]
-    return sorted((tuple(_norm(r[c], digits) for c in cols) for r in out), key=repr)
+    return _sorted([tuple(r[c] for c in cols) for r in out], digits)
+
+
+def _close(a, b, digits):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0 ** -(digits + 3), abs_tol=10.0 ** -digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return float(a) == float(b)
+    return a == b
 
 
 def assert_same(df, con, sql, digits=6):
     got, cols = rows_of_spark(df, digits)
     want = rows_of_duck(con, sql, cols, digits)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    bad = [(a, b) for a, b in zip(got, want) if a != b]
+    bad = [(a, b) for a, b in zip(got, want) if not _close(a, b, digits)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
