@@ -373,3 +373,18 @@ def pad_batches(spark: SparkSession, tables: str, shards: int = 4, batch_size: i
     # A batch holds at most batch_size rows, so this window is small per group.
     j = j.withColumn("width", F.max("length").over(Window.partitionBy("shard", "batch_id")))
     return pad(j).select(*TRAJECTORY_KEY, "shard", "batch_id", "length", "width", "padded")
+
+
+def driver_feature_profile(spark: SparkSession, tables: str, labels=LABELLED_PLATES) -> DataFrame:
+    """Per labelled driver: trajectories, points and the spread of unscaled features.
+
+    Shows whether the drivers differ in where and how they drive before a
+    classifier is trained on them.
+    """
+    pts = unscaled_points(spark, tables).where(F.col("plate").isin(*labels))
+    aggs = [F.count_distinct("date", "run").alias("n_trajectories"),
+            F.count(F.lit(1)).alias("n_points"),
+            F.avg(F.col("status").cast("double")).alias("occupied_share")]
+    for f in ("longitude", "latitude", "distance", "speed"):
+        aggs += [F.avg(f).alias(f"{f}_mean"), F.stddev_samp(f).alias(f"{f}_std")]
+    return pts.groupBy("plate").agg(*aggs)

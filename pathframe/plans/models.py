@@ -108,3 +108,12 @@ def model_table_roundtrip(spark: SparkSession, tables: str, model_id: str = "gru
 
 def validate_model_table(spark: SparkSession, tables: str) -> DataFrame:
     return validate_models(model_params(spark, tables))
+
+
+def per_driver_accuracy(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
+    """Held-out recall per known driver: test trajectories, correct ones, share."""
+    s = scored_trajectories(spark, tables, model_id, known_only=True, test_only=True)
+    return s.groupBy(F.col("plate").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(F.col("prediction") == F.col("plate")).alias("n_correct")).withColumn(
+        "accuracy", (F.col("n_correct") / F.col("n_test")).cast("double"))
