@@ -21,7 +21,7 @@ from ..operators.sampling import assign_batches, split_of
 from ..operators.scaling import apply_stored_bounds, fit_bounds
 from ..operators.sequences import feature_vector, length_cap, pad
 from ..operators.stitch import stitched_offsets
-from ..session import job_path
+from ..session import job_path, materialize
 from ..sources.fixes import data_files, read_fix_table
 from . import trajectories as tj
 
@@ -222,7 +222,7 @@ def implausible_steps(spark: SparkSession, tables: str, max_speed: float = 70.0)
 
 def stitched_points(spark: SparkSession, tables: str) -> DataFrame:
     """Every clean point with the globally stitched trajectory_id."""
-    st = step_table(spark, tables)
+    st = materialize(step_table(spark, tables))
     runs = tj.summary(st).select("plate", "date", "run", "status")
     offs = stitched_offsets(runs)
     pts = tj.point_steps(st).join(offs, ["plate", "date"])
@@ -248,8 +248,12 @@ def trajectory_labels(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def unscaled_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Every point with motion and its trajectory's aggregates, unscaled."""
-    st = step_table(spark, tables)
+    """Every point with motion and its trajectory's aggregates, unscaled.
+
+    The step table feeds both the points and the aggregates joined back, so
+    it is materialised once.
+    """
+    st = materialize(step_table(spark, tables))
     return tj.with_aggregates(tj.point_steps(st), tj.summary(st))
 
 

@@ -66,7 +66,8 @@ def with_aggregates(point_rows: DataFrame, summary_rows: DataFrame, *, keys=DAY_
 def feature_points(points: DataFrame, *, keys=DAY_KEY, order=POINT_ORDER, extra=(),
                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Unscaled point table: motion plus trajectory aggregates, one row per point."""
-    st = steps(points, keys=keys, order=order, extra=extra, chunk_seconds=chunk_seconds)
+    from ..session import materialize
+    st = materialize(steps(points, keys=keys, order=order, extra=extra, chunk_seconds=chunk_seconds))
     return with_aggregates(point_steps(st), summary(st, keys=keys), keys=keys)
 
 
