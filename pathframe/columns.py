@@ -1,6 +1,6 @@
 """Column names and orders shared by all operators.
 
-The feature order is part of the stored-model contract: a model's input
+The feature order is part of the stored-model format: a model's input
 weights are laid out for exactly this order.
 """
 

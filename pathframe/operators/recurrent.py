@@ -76,20 +76,6 @@ def forward(cell: str, layers, fc_w, fc_b, x, lengths):
     return last @ fc_w.T + fc_b
 
 
-def pad_batch(values: np.ndarray, offsets: np.ndarray, dim: int):
-    """Padded [B, T, dim] tensor and lengths from flattened sequences."""
-    lengths = np.diff(offsets).astype(np.int64)
-    B = len(lengths)
-    Tn = int(lengths.max()) if B else 0
-    x = np.zeros((B, max(Tn, 1), dim), dtype=np.float64)
-    steps = values.reshape(-1, dim)
-    for b in range(B):
-        n = lengths[b]
-        if n:
-            x[b, :n] = steps[offsets[b]:offsets[b + 1]]
-    return x, lengths
-
-
 def _sequence_arrays(col: pa.ChunkedArray | pa.Array, dim: int):
     arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
     inner = arr.flatten()
@@ -125,9 +111,7 @@ def score_sequences(seq: DataFrame, model: StoredModel, *, keys, features: str =
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            seqs = rb.column(features)
-            values, offs = _sequence_arrays(seqs, dim)
-            step_off = offs  # offsets in steps
+            values, step_off = _sequence_arrays(rb.column(features), dim)
             lengths_all = np.diff(step_off)
             order = np.argsort(lengths_all, kind="stable")
             logits = np.zeros((rb.num_rows, fc_w.shape[0]))
@@ -157,6 +141,3 @@ def _arrow_type(dt):
     from pyspark.sql.pandas.types import to_arrow_type
     return to_arrow_type(dt)
 
-
-def top_class(logits: np.ndarray) -> np.ndarray:
-    return np.argmax(logits, axis=1)

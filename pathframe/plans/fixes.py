@@ -23,6 +23,7 @@ from ..operators.sequences import feature_vector, length_cap, pad
 from ..operators.stitch import stitched_offsets
 from ..session import job_path, materialize
 from ..sources.fixes import data_files, read_fix_table
+from ..sources.tables import read_by_date, write_by_date
 from . import trajectories as tj
 
 LABELLED_PLATES = (1, 2, 3, 4, 5)
@@ -49,9 +50,8 @@ def clean_fixes_job(spark: SparkSession, tables: str, out: str | None = None) ->
     """Write the clean point table partitioned by date and return it as read back."""
     clean = cl.clean_fixes(raw_fixes(spark, tables))
     out = out or job_path(spark, "clean_fixes")
-    clean.write.mode("overwrite").partitionBy("date").parquet(out)
-    back = spark.read.schema(clean.schema).parquet(out)
-    return back.select(*clean.columns)
+    write_by_date(clean, out, ("plate", "time"))
+    return read_by_date(spark, out, clean.schema, clean.columns)
 
 
 def drop_incomplete_fixes(spark: SparkSession, tables: str) -> DataFrame:
@@ -290,6 +290,19 @@ def feature_table(spark: SparkSession, tables: str) -> DataFrame:
     return tj.scaled_features(pts).select(*FEATURE_TABLE_COLUMNS)
 
 
+def export_feature_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the feature table with one folder per date and return it read back.
+
+    Keys and step are stored because file order carries no meaning; a rerun
+    to the same place replaces the earlier copy, and a filter on one date
+    lists only that date's folder.
+    """
+    ft = feature_table(spark, tables)
+    out = out or job_path(spark, "feature_table", fresh=False)
+    write_by_date(ft, out, ("plate", "run", "step"))
+    return read_by_date(spark, out, ft.schema, ft.columns)
+
+
 def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
     ft = feature_table(spark, tables)
     return ft.select(*POINT_KEY, feature_vector().alias("vector"))

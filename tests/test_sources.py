@@ -33,3 +33,20 @@ def test_empty_folder_listing(spark, tmp_path):
     d.mkdir()
     (d / "x.csv").write_text("plate,longitude,latitude,time,status\n")
     assert read_fix_files(spark, str(d)).where(F.col("plate").isNotNull()).count() == 0
+
+
+def test_date_partitioned_round_trip(spark, tmp_path):
+    import datetime as dt
+
+    from pathframe.sources.tables import read_by_date, write_by_date
+    rows = [(p, dt.date(2016, 7, 1 + d), s, float(p * s)) for p in range(3) for d in range(4) for s in range(5)]
+    df = spark.createDataFrame(rows, "plate long, date date, step int, x double")
+    path = str(tmp_path / "t")
+    write_by_date(df, path, ("plate", "step"))
+    write_by_date(df, path, ("plate", "step"))
+    back = read_by_date(spark, path, df.schema, df.columns)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    one = read_by_date(spark, path, df.schema, df.columns, "2016-07-02")
+    assert one.count() == 15
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
