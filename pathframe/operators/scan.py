@@ -139,16 +139,27 @@ def run_window(df: DataFrame, keys, order, *, status: str = "status",
 
 
 def expand_copies(df: DataFrame, weight: str = "copies",
-                  zero=("distance", "duration", "speed")) -> DataFrame:
+                  zero=("distance", "duration", "speed"), *, block: int = 1_000_000) -> DataFrame:
     """One row per copy again: copies after the first take the next steps.
 
     A repeat sits at the same place and time as the point before it, so its
-    step distance, duration and speed are 0.
+    step distance, duration and speed are 0.  A row with more than ``block``
+    copies is first cut into blocks that are spread over tasks, so a burst
+    of repeats is not expanded by one task; only those rare rows move.
+    ``df`` is read twice (small and large rows), so pass a materialised table.
     """
+    c = F.col
     k = "__copy"
-    x = df.withColumn(k, F.explode(F.sequence(F.lit(0), F.col(weight).cast("int") - 1)))
-    cols = {"step": F.col("step") + F.col(k)}
+    small = df.where(c(weight) <= block).withColumn(
+        k, F.explode(F.sequence(F.lit(0), c(weight).cast("int") - 1)))
+    big = df.where(c(weight) > block).withColumn(
+        "__blk", F.explode(F.sequence(F.lit(0), F.ceil(c(weight) / block).cast("int") - 1)))
+    big = big.repartition("__blk", "step").withColumn(
+        k, F.explode(F.sequence(c("__blk") * block,
+                                F.least(c(weight), (c("__blk") + 1) * block).cast("int") - 1)))
+    x = small.unionByName(big.drop("__blk"))
+    cols = {"step": c("step") + c(k)}
     for z in zero:
         if z in df.columns:
-            cols[z] = F.when(F.col(k) == 0, F.col(z)).otherwise(F.lit(0.0))
+            cols[z] = F.when(c(k) == 0, c(z)).otherwise(F.lit(0.0))
     return x.withColumns(cols).drop(k, weight)

@@ -44,6 +44,11 @@ def step_table(spark: SparkSession, tables: str, *, spherical: bool = False) ->
     return tj.steps(clean_points(spark, tables), spherical=spherical)
 
 
+def point_table(spark: SparkSession, tables: str, *, spherical: bool = False) -> DataFrame:
+    """One row per clean point with run, step and motion (copies expanded)."""
+    return tj.point_steps(materialize(step_table(spark, tables, spherical=spherical)))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_fixes_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -164,25 +169,25 @@ def time_of_day_features(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- trajectories
 
 def segment_status_runs(spark: SparkSession, tables: str) -> DataFrame:
-    pts = tj.point_steps(step_table(spark, tables))
+    pts = point_table(spark, tables)
     return pts.select("plate", "date", "run", "time", "longitude", "latitude", "status")
 
 
 def order_points(spark: SparkSession, tables: str) -> DataFrame:
-    pts = tj.point_steps(step_table(spark, tables))
+    pts = point_table(spark, tables)
     return pts.select(*POINT_KEY, "time", "longitude", "latitude", "status")
 
 
 def step_distance(spark: SparkSession, tables: str) -> DataFrame:
-    return tj.point_steps(step_table(spark, tables)).select(*POINT_KEY, "distance")
+    return point_table(spark, tables).select(*POINT_KEY, "distance")
 
 
 def spherical_step_distance(spark: SparkSession, tables: str) -> DataFrame:
-    return tj.point_steps(step_table(spark, tables, spherical=True)).select(*POINT_KEY, "distance")
+    return point_table(spark, tables, spherical=True).select(*POINT_KEY, "distance")
 
 
 def step_motion(spark: SparkSession, tables: str) -> DataFrame:
-    return tj.point_steps(step_table(spark, tables)).select(*POINT_KEY, "duration", "speed")
+    return point_table(spark, tables).select(*POINT_KEY, "duration", "speed")
 
 
 def trajectory_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -361,7 +366,7 @@ def train_test_split(spark: SparkSession, tables: str, seed: int = 42) -> DataFr
 
 
 def row_train_test_split(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
-    pts = tj.point_steps(step_table(spark, tables))
+    pts = point_table(spark, tables)
     return pts.select(*POINT_KEY, split_of(seed, POINT_KEY).alias("split"))
 
 

@@ -43,3 +43,11 @@ def test_long_run_across_many_chunks(spark):
     # One run spanning many chunks, with a repeated row in the middle.
     rows = [(0, s, 1, 1) for s in range(0, 300, 3)] + [(0, 150, 1, 1)] * 3 + [(0, 301, 2, 0)]
     _same(spark, rows, 10)
+
+
+def test_expanding_large_copy_groups_in_blocks(spark):
+    from pathframe.operators.scan import expand_copies
+    df = spark.createDataFrame([(1, 5, 7, 2.0), (2, 1, 1, 3.0)], "k int, step long, copies long, distance double")
+    out = expand_copies(df, block=3).orderBy("k", "step").collect()
+    assert [(r["k"], r["step"], r["distance"]) for r in out] == (
+        [(1, s, 2.0 if s == 5 else 0.0) for s in range(5, 12)] + [(2, 1, 3.0)])
