@@ -74,3 +74,15 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
 def data_files(listing: DataFrame) -> DataFrame:
     """Rows of a landing listing that are data files (case-sensitive ``.csv``)."""
     return listing.where(F.col("path").endswith(DATA_FILE_SUFFIX))
+
+
+def union_fix_tables(*tables: DataFrame) -> DataFrame:
+    """Stack fix tables by column name, keeping duplicates.
+
+    A column missing from one table is null in its rows, so those rows fail
+    the completeness rule when cleaned.
+    """
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
