@@ -17,6 +17,7 @@ from ..columns import FEATURES, POINT_KEY, TRAJECTORY_KEY
 from ..functions.times import (cos_time, day_fraction, parse_fix_time, seconds_between,
                                seconds_since_midnight, sin_time)
 from ..operators import clean as cl
+from ..operators.quantiles import exact_quantile
 from ..operators.sampling import assign_batches, split_of
 from ..operators.scaling import apply_stored_bounds, fit_bounds
 from ..operators.sequences import feature_vector, length_cap, pad
@@ -122,12 +123,13 @@ def arrival_lag_by_file(spark: SparkSession, tables: str) -> DataFrame:
     x = x.withColumn("lag", seconds_between(F.col("t"), F.col("received_at")))
     file_day = F.to_date(F.regexp_extract("file_name", r"([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv$", 1),
                          "yyyy_MM_dd")
-    return x.groupBy("file_name").agg(
+    stats = x.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("lag") > 3600).alias("n_late"),
         F.count_if(F.to_date("t") < file_day).alias("n_earlier_day"),
-        F.max("lag").alias("max_lag"),
-        F.percentile("lag", F.lit(0.5)).alias("median_lag"))
+        F.max("lag").alias("max_lag"))
+    median = exact_quantile(x, ["file_name"], "lag", 0.5, out="median_lag")
+    return stats.join(median, "file_name")
 
 
 def occupancy_by_hour(spark: SparkSession, tables: str) -> DataFrame:

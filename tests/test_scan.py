@@ -51,3 +51,18 @@ def test_expanding_large_copy_groups_in_blocks(spark):
     out = expand_copies(df, block=3).orderBy("k", "step").collect()
     assert [(r["k"], r["step"], r["distance"]) for r in out] == (
         [(1, s, 2.0 if s == 5 else 0.0) for s in range(5, 12)] + [(2, 1, 3.0)])
+
+
+def test_exact_quantile_matches_numpy(spark):
+    import numpy as np
+
+    from pathframe.operators.quantiles import exact_quantile
+    rng = np.random.default_rng(2)
+    rows = [(g, float(v)) for g in range(4) for v in rng.exponential(50.0, 10 + 37 * g)]
+    rows += [(9, 5.0), (9, 5.0), (9, 5.5)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    for q in (0.5, 0.95, 0.0, 1.0):
+        got = {r["g"]: r["quantile"] for r in exact_quantile(df, ["g"], "v", q, width=3.0).collect()}
+        for g in {r[0] for r in rows}:
+            want = np.quantile([v for k, v in rows if k == g], q)
+            assert abs(got[g] - want) < 1e-9
