@@ -13,7 +13,7 @@ FIX_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def trim_blanks(col: Column) -> Column:
     """Remove surrounding spaces and tabs."""
-    return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col, F.lit(" \t"))
 
 
 def parse_fix_time(col: Column) -> Column:

@@ -71,11 +71,16 @@ def clean_fixes(raw: DataFrame, *, keep=("file_name",)) -> DataFrame:
     they are; repeated rows are kept.
     """
     parsed = parse_fix_time(F.col("time"))
-    return (raw.where(is_clean())
-            .select(F.col("plate"), F.col("longitude"), F.col("latitude"),
-                    parsed.alias("time"), F.to_date(parsed).alias("date"),
-                    F.col("status").cast("int").alias("status"),
-                    *[F.col(k) for k in keep]))
+    cond = F.lit(True)
+    for name in ("plate", "longitude", "latitude", "status"):
+        cond = cond & F.col(name).isNotNull()
+    cond = cond & ~F.isnan("longitude") & ~F.isnan("latitude") & (F.col("latitude") != 0)
+    x = raw.where(cond).select(F.col("plate"), F.col("longitude"), F.col("latitude"),
+                               parsed.alias("time"), F.col("status").cast("int").alias("status"),
+                               *[F.col(k) for k in keep])
+    x = x.where(F.col("time").isNotNull())
+    return x.select("plate", "longitude", "latitude", "time", F.to_date("time").alias("date"),
+                    "status", *keep)
 
 
 def zero_out_of_range(df: DataFrame, *, latitude: str = "latitude",
