@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pathframe.operators.sampling import assign_batches, split_of
 
