@@ -88,3 +88,41 @@ def test_track_audit_matches_brute_force(spark, data_dir):
 
 def fixes_by_id(pdf):
     return {int(r["request_id"]): r for _, r in pdf.iterrows()}
+
+
+def test_first_trajectory_per_track_matches_brute_force(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    req = pd.read_parquet(os.path.join(tables, "track_requests.parquet")).drop_duplicates("request_id")
+    got = fixes_by_id(tracks.first_trajectory_per_track(spark, tables).toPandas())
+    expected = 0
+    for _, row in req.iterrows():
+        pts = [] if row["points"] is None else list(row["points"])
+        kept = []
+        for p in pts:
+            lon, lat, t, s = p["longitude"], p["latitude"], p["time"], p["status"]
+            if lon is None or lat is None or s is None or pd.isna(lon) or pd.isna(lat) or lat == 0:
+                continue
+            pt = _parse(t)
+            if pd.isna(pt):
+                continue
+            lat = 0.0 if abs(lat) > 90 else lat
+            lon = 0.0 if abs(lon) > 180 else lon
+            kept.append((pt.date(), pt, lon, lat, int(s)))
+        if not kept:
+            assert int(row["request_id"]) not in got
+            continue
+        expected += 1
+        kept.sort()
+        n_traj, first = 0, None
+        for day in sorted({k[0] for k in kept}):
+            day_pts = [k for k in kept if k[0] == day]
+            runs = [1]
+            for a, b in zip(day_pts, day_pts[1:]):
+                runs.append(runs[-1] + (a[4] != b[4]))
+            n_traj += runs[-1]
+            if first is None:
+                first = [k for k, r in zip(day_pts, runs) if r == 1]
+        r = got[int(row["request_id"])]
+        assert r["n_trajectories"] == n_traj and r["n_points"] == len(first) and r["run"] == 1
+        assert pd.Timestamp(r["first_time"]) == first[0][1] and pd.Timestamp(r["last_time"]) == first[-1][1]
+    assert len(got) == expected
