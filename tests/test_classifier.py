@@ -10,6 +10,7 @@ from pathframe.sources.fixes import union_fix_tables
 
 
 def test_fit_and_transform(spark):
+    # Two made-up drivers half a degree of longitude apart.
     rng = np.random.default_rng(0)
     rows = []
     for plate in (1, 2):

@@ -10,6 +10,7 @@ from pathframe.plans import trajectories as tj
 
 RAW = "plate bigint, longitude double, latitude double, time string, status double, file_name string"
 
+# Fixes made up for the test, one per rule or ordering case.
 ROWS = [
     (0, 114.000, 22.500, "2020-01-01 23:59:00", 1.0, "d/2020_01_01.csv"),
     (0, 114.001, 22.500, "2020-01-01 23:59:10", 1.0, "d/2020_01_01.csv"),

@@ -7,6 +7,7 @@ from pathframe.sources.fixes import list_data_files, read_fix_files
 
 
 def test_csv_folder(spark, tmp_path):
+    # A landing folder made up for the test, with a header-only file and non-data files.
     d = tmp_path / "landing" / "depot_00001"
     d.mkdir(parents=True)
     (d / "2016_10_18.csv").write_text(

@@ -11,6 +11,7 @@ from pathframe.streaming import fixes as sf
 
 
 def _batch(spark, day, late_day=None, base=0):
+    # Fixes made up for the test: one taxi, six points a day, one unusable row.
     rows = []
     for i in range(6):
         t = dt.datetime(2016, 7, day, 8, 0, 0) + dt.timedelta(minutes=i)
