@@ -1,9 +1,10 @@
 """Where jobs put the tables they write.
 
 Jobs write intermediate and result tables under the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``), read from the session.  Only
-when no folder is configured (local runs and tests) a private one is created
-and registered as the checkpoint folder.
+checkpoint folder (``spark.checkpoint.dir``), read from the session.  Only a
+local-mode session without that setting (local runs and tests) gets a
+private folder, registered as its checkpoint folder; on a cluster the
+setting is required.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="pathframe-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
