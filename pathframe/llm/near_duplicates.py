@@ -36,15 +36,19 @@ _CELL_BITS = 16
 def least_shared(size: int, k: int, threshold: float, deviations: float = 5.0) -> int:
     """Retained values that a set of ``size`` shares with any set over the threshold.
 
-    Exact while the union fits the sketch; beyond, the share found in the k
-    smallest of the union falls short of this with a chance of about 3e-7.
+    Exact while the union fits the sketch.  Beyond, the k smallest of the union
+    are a draw without replacement, whose shared part falls ``deviations``
+    standard deviations short with a chance of about 3e-7.
     """
-    if size <= threshold * k:
+    union = size / threshold
+    if union <= k:
         return math.ceil(threshold * size - 1e-9)
-    return math.floor(threshold * k - deviations * math.sqrt(k * threshold * (1 - threshold)))
+    spread = math.sqrt(k * threshold * (1 - threshold) * (union - k) / (union - 1))
+    return min(math.ceil(threshold * size - 1e-9), math.floor(threshold * k - deviations * spread))
 
 
 def _sketch_rows(batches, shingle: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The id of each text's shingle set and its ``k`` smallest hashes (none for k = 0)."""
     for batch in batches:
         sizes, sums, kept = [], [], []
         for found in shingle_sets(batch.column("text"), shingle):
@@ -141,7 +145,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int,
 
 
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                    threshold: float = 0.8, shingle: int = 5, k: int = 128) -> DataFrame:
+                    threshold: float = 0.8, shingle: int = 5, k: int = 192) -> DataFrame:
     """Group documents whose shingle sets reach a Jaccard similarity of ``threshold``, directly or in chains.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_hash`` (xxhash64 of
@@ -154,11 +158,11 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     c = F.col
     texts = docs.select(F.xxhash64(text).alias("text_hash"), c(text).alias("text"))
     id_type = docs.schema[doc_id].dataType.simpleString()
-    rows = stored(docs.select(c(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), c(text).alias("text"))
-                  .mapInArrow(partial(_sketch_rows, shingle=shingle, k=k),
-                              f"id {id_type}, text_hash long, n_shingles long, set_id long, sketch array<long>"),
-                  "sketches")
-    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
+    rows = lambda k: docs.select(
+        c(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), c(text).alias("text")).mapInArrow(
+        partial(_sketch_rows, shingle=shingle, k=k),
+        f"id {id_type}, text_hash long, n_shingles long, set_id long, sketch array<long>")
+    classes = rows(k).where("n_shingles > 0").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.min("text_hash").alias("text_hash"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     classes = stored(classes, "sketch-classes")
@@ -198,7 +202,8 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = member.join(smallest, "root").select("set_id", "component_id")
-    out = rows.select("id", "text_hash", "n_shingles", F.when(c("n_shingles") > 0, c("set_id")).alias("set_id"))
+    # hashing the texts again is cheaper than keeping every row's sketch
+    out = rows(0).select("id", "text_hash", "n_shingles", F.when(c("n_shingles") > 0, c("set_id")).alias("set_id"))
     return out.join(named, "set_id", "left").select(
         c("id").alias("doc_id"), "text_hash", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     ).withColumn("kept", F.coalesce(c("doc_id") == c("component_id"), F.lit(True)))
