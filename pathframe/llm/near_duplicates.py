@@ -74,7 +74,7 @@ def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Ite
         order = np.lexsort((values, often, owner))
         needed = np.array([min(n, k) - least_shared(n, k, threshold) + 1 for n in sizes.tolist()], np.int64)
         place = np.arange(len(order)) - stops[owner]
-        order = order[place < needed[owner]]
+        order, place = order[place < needed[owner]], place[place < needed[owner]]
         # the member whose rarest values are the most common is the least edited one
         typical = np.zeros(len(rows))
         np.add.at(typical, owner[order], np.log1p(often[order]))
@@ -82,8 +82,9 @@ def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Ite
         owner = owner[order]
         yield pa.RecordBatch.from_arrays(
             [pa.array(values[order].view(np.int64)), batch.column("set_id").take(pa.array(owner)),
-             pa.array(sizes[owner]), pa.array(typical[owner])],
-            ["value", "set_id", "n_shingles", "typical"])
+             pa.array(sizes[owner]), pa.array(typical[owner]), pa.array(np.diff(stops)[owner] - place),
+             pa.array((np.diff(stops) - needed + 1)[owner])],
+            ["value", "set_id", "n_shingles", "typical", "to_come", "least"])
 
 
 def _estimates(batches, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -174,10 +175,10 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     rarity[cells["cell"].to_numpy(np.int64)] = cells["count"].to_numpy(np.int64)
     listed = classes.select("sketch", "set_id", "n_shingles").mapInArrow(
         partial(_listed_values, rarity=rarity, k=k, threshold=threshold),
-        "value long, set_id long, n_shingles long, typical double")
+        "value long, set_id long, n_shingles long, typical double, to_come long, least long")
     heads = (listed.groupBy("value").agg(F.max(F.struct("typical", "set_id")).alias("head"),
                                          F.count("value").alias("members")).where("members > 1"))
-    listed = stored(listed.join(heads, "value").select("value", "set_id", "n_shingles", c("head.set_id").alias("head")),
+    listed = stored(listed.join(heads, "value").withColumn("head", c("head.set_id")).drop("typical", "members"),
                     "inverted-lists")
     verify = partial(_links, classes=classes, texts=texts, shingle=shingle, k=k, threshold=threshold)
 
@@ -186,13 +187,18 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     roots = stored(connected_components(links), "first-groups")
 
     grouped = listed.join(roots, c("set_id") == c("node"), "left").select(
-        "value", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+        "value", "set_id", "n_shingles", "to_come", "least", F.coalesce("root", "set_id").alias("root"))
     open_lists = (grouped.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
                   .where("lo != hi").select("value"))
     grouped = stored(grouped.join(open_lists, "value", "leftsemi"), "open-lists")
     a, b = grouped.alias("a"), grouped.alias("b")
+    # at the rarest value that two classes share, all they can share is still to come
+    sharable = F.least("a.to_come", "b.to_come")
+    whole = (c("a.n_shingles") <= k) & (c("b.n_shingles") <= k)
+    enough = (sharable >= F.greatest("a.least", "b.least")) & (
+        ~whole | (sharable >= threshold / (1 + threshold) * (c("a.n_shingles") + c("b.n_shingles")) - 1e-6))
     rest = (a.join(b, (c("a.value") == c("b.value")) & (c("a.root") != c("b.root")) & (c("a.set_id") < c("b.set_id"))
-                   & (c("a.n_shingles") >= threshold * c("b.n_shingles"))
+                   & enough & (c("a.n_shingles") >= threshold * c("b.n_shingles"))
                    & (c("b.n_shingles") >= threshold * c("a.n_shingles")))
             .select(c("a.set_id").alias("a"), c("b.set_id").alias("b")).distinct()
             .join(to_head.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "leftanti"))
