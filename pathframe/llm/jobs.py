@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import decontamination, mixing, sharding
 from .near_duplicates import near_duplicates
 
 
@@ -15,3 +16,45 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents that share at least 85% of their five-word shingles; the smallest id stays."""
     return near_duplicates(read(spark, tables, "documents"), threshold=0.85).drop("text_hash")
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
+    c = F.col
+    docs = read(spark, tables, "documents")
+    hits = decontamination.contamination(docs, read(spark, tables, "benchmark"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                       decontamination.count_words(c("text")).alias("n_words"))
+    listed = F.coalesce("items", F.array().cast("array<string>"))
+    return rows.join(hits, ["text_hash", "n_words"], "left").select(
+        "doc_id", c("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(listed).cast("long").alias("n_items"), F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"),
+        F.coalesce(c("n_hit") > 0, F.lit(False)).alias("contaminated"))
+
+
+#: Weights of the sources in code point order, repeating.
+SOURCE_WEIGHTS = [3, 1, 2]
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, half as large again as the documents."""
+    rows, sources, pieces = mixing.mixture(read(spark, tables, "documents"), SOURCE_WEIGHTS)
+    taken = pieces.groupBy("position", "start").agg(F.sum("words").alias("taken"))
+    rows = rows.withColumn("at", F.when(F.col("size") > 0, F.col("start")))
+    taken = taken.withColumnRenamed("start", "at")
+    return rows.join(taken, ["position", "at"], "left").join(
+        sources.select("position", "source_size", "target"), "position").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Place every document on one of eight shards by its id, and where it would go with a ninth."""
+    c = F.col
+    tree = sharding.even_tree(8)
+    docs = read(spark, tables, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32("text").alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(c("doc_id"), tree).alias("shard"),
+        sharding.shard_of(c("doc_id"), sharding.grown(tree)).alias("grown_shard"))
+    return sharding.numbered(docs, F.xxhash64("doc_id", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", "law", "shard", c("slot").cast("long"), "grown_shard")
