@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, mixing, sharding
+from ..session import job_path
+from . import archives, decontamination, languages, mixing, sharding, vectors
 from .near_duplicates import near_duplicates
 
 
@@ -58,3 +59,29 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
         sharding.shard_of(c("doc_id"), sharding.grown(tree)).alias("grown_shard"))
     return sharding.numbered(docs, F.xxhash64("doc_id", "text_crc32")).select(
         "doc_id", "size", "text_crc32", "law", "shard", c("slot").cast("long"), "grown_shard")
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every document's language with a model that a fifth of the documents, by id, never enter."""
+    c = F.col
+    docs = read(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(c("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.label_languages(docs, model, c("doc_id"), held_out.alias("held_out")).select(
+        "doc_id", "held_out", "lang_pred", "score", "span_langs", "span_words")
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages as WARC archives, equal payloads once, and list the records read back from them."""
+    path = job_path(spark, "archives")
+    archives.write_archives(archives.resolve_revisits(read(spark, tables, "pages")), path)
+    c = F.col
+    kept = c("record_type") == "response"
+    return archives.read_archives(spark, path).select(
+        "page_id", F.when(kept, F.octet_length("payload")).otherwise(c("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(kept, F.sha1("payload")).otherwise(c("payload_digest")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of 0.98 or more; the smallest id of each group stays."""
+    return vectors.near_vectors(read(spark, tables, "embeddings"))
