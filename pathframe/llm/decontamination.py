@@ -109,3 +109,9 @@ def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item
 def count_words(text: Column) -> Column:
     """Words of a text as :func:`contamination` takes them; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0))
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, *, text: str = "text", **options) -> DataFrame:
+    """``docs`` without those that hold a window of an item; columns stay as they are."""
+    found = stored(contamination(docs, items, text=text, **options).select("text_hash").distinct(), "contaminated-texts")
+    return docs.join(found, F.xxhash64(docs[text]) == found["text_hash"], "leftanti")

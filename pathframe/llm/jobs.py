@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_path
-from . import archives, decontamination, languages, mixing, sharding, vectors
+from . import archives, decontamination, languages, mixing, relevance, sharding, tokens, vectors
 from .near_duplicates import near_duplicates
 
 
@@ -85,3 +85,18 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Link embeddings of one label with a cosine of 0.98 or more; the smallest id of each group stays."""
     return vectors.near_vectors(read(spark, tables, "embeddings"))
+
+
+def token_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Commit every document to a new token ledger and return its totals by source, language and tokenizer."""
+    counted = tokens.count_tokens(read(spark, tables, "documents"))
+    ledger = job_path(spark, "token-ledger")
+    tokens.commit(ledger, "all-documents", tokens.changes(counted))
+    return tokens.totals(spark, ledger)
+
+
+def quality_relevance(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document by how much more it reads like the texts labelled as good than like all texts."""
+    labels = read(spark, tables, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("__target"))
+    docs = read(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    return relevance.score_relevance(docs, F.coalesce("__target", F.lit(False))).drop("__target")

@@ -162,3 +162,15 @@ def label_languages(docs: DataFrame, model: LanguageModel, *keep: Column, text:
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text").schema)
     return rows.mapInArrow(partial(_label_rows, model=model, penalty=penalty),
                            f"{kept}, lang_pred string, score double, span_langs array<string>, span_words array<long>")
+
+
+def with_known_language(docs: DataFrame, *, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` whose text has a language that the labelled rows among them teach; columns stay as they are.
+
+    Without any labelled row, all texts that have letters stay.
+    """
+    model = fit_languages(docs, text=text, lang=lang)
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    found = label_languages(docs, model, F.struct(*docs.columns).alias("row"), text=text)
+    return found.where("lang_pred != 'und'").select("row.*")

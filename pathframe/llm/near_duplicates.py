@@ -150,8 +150,8 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     """Group documents whose shingle sets reach a Jaccard similarity of ``threshold``, directly or in chains.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_hash`` (xxhash64 of
-    the text), ``n_shingles``, ``component_id`` (the smallest id of the group)
-    and ``kept`` (whether the row has that id).  Other columns of ``docs`` are
+    the text), ``n_shingles``, ``component_id`` (the smallest id of the group),
+    ``group`` (a key of the group) and ``kept`` (whether the row has the smallest id).  Other columns of ``docs`` are
     ignored.  A text of fewer than ``shingle`` words is one shingle; a null
     text or one without words has none and is its own group.  Repeated rows
     get equal results.  A null id never is the smallest of a group that has others.
@@ -207,9 +207,27 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     member = classes.select("set_id", "first_id").join(roots, c("set_id") == c("node"), "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = member.join(smallest, "root").select("set_id", "component_id")
+    named = member.join(smallest, "root").select("set_id", "component_id", c("root").alias("group"))
     # hashing the texts again is cheaper than keeping every row's sketch
     out = rows(0).select("id", "text_hash", "n_shingles", F.when(c("n_shingles") > 0, c("set_id")).alias("set_id"))
     return out.join(named, "set_id", "left").select(
-        c("id").alias("doc_id"), "text_hash", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        c("id").alias("doc_id"), "text_hash", "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("group", F.xxhash64("id", "text_hash")).alias("group")
     ).withColumn("kept", F.coalesce(c("doc_id") == c("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that with the smallest id; columns stay as they are."""
+    c = F.col
+    found = near_duplicates(docs, doc_id=doc_id, text=text, **options)
+    row = F.struct(c("doc_id").isNull(), "doc_id", "text_hash")
+    first = found.groupBy("group").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_hash")
+    first = first.withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
+    times = found.groupBy("doc_id", "text_hash").agg(F.count("text_hash").alias("__times"))
+    first = stored(first.join(times, c("__id").eqNullSafe(c("doc_id")) & (c("__hash") == c("text_hash"))).select(
+        "__id", "__hash", "__times"), "kept-documents")
+    kept = docs.join(first, docs[doc_id].eqNullSafe(first["__id"]) & (F.xxhash64(docs[text]) == first["__hash"]))
+    once = kept.where("__times = 1")
+    if not first.where("__times > 1").isEmpty():  # rows that occur several times
+        once = once.union(kept.where("__times > 1").dropDuplicates(["__id", "__hash"]))
+    return once.drop("__id", "__hash", "__times")
