@@ -59,6 +59,28 @@ def fingerprints(words: DataFrame, window: int) -> DataFrame:
         F.slice("words", F.col("at") + 1 + GRAM, F.lit(side)).alias("right"))
 
 
+def _joined(df: DataFrame, column: str, size: int, join) -> DataFrame:
+    """Replace each value of an array by ``join`` of it and the ``size - 1`` values after it, in few passes.
+
+    The last places join what is left.
+    """
+    def pairs(step: int) -> DataFrame:
+        return df.withColumn(column, F.zip_with(column, F.slice(column, step + 1, F.greatest("n", F.lit(0))), join))
+
+    width = 1
+    while 2 * width <= size:
+        df, width = pairs(width), 2 * width
+    return pairs(size - width) if width < size else df
+
+
+def kept_hashes(words: DataFrame, window: int) -> DataFrame:
+    """The distinct smallest hashes of a text's windows (and of the shorter ones at its end), one row each."""
+    x = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    x = _joined(x, "hashes", GRAM, lambda a, b: F.xxhash64(a, b))
+    x = _joined(x, "hashes", window - GRAM + 1, lambda a, b: F.least(a, b))
+    return x.drop("words", "n").withColumn("hash", F.explode_outer(F.array_distinct("hashes"))).drop("hashes")
+
+
 def _common(a: str, b: str) -> Column:
     """How many leading words two arrays share."""
     first_other = F.array_position(
@@ -82,11 +104,16 @@ def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item
     without an id marks words but is not listed.
     """
     c = F.col
-    docs = _words(docs, text, F.xxhash64(text).alias("text_hash"))
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), c(text).alias("text"))
+    docs = _words(texts, "text", c("text_hash"))
     items = stored(_words(items, item_text, c(item_id).cast("string").alias("item")).where("n > 0"), "item-words")
     known = stored(fingerprints(items, window).drop("at").distinct(), "item-fingerprints")
     known = known.select("item", "hash", "run", c("left").alias("item_left"), c("right").alias("item_right"))
-    met = _meet(fingerprints(docs.withColumn("n_words", c("n")), window), known, ["hash", "run"]).select(
+    # texts that share a kept hash with an item; only these are matched word by word
+    item_hashes = stored(kept_hashes(items.where(c("n") >= window).select("words", "n"), window).distinct(), "item-hashes")
+    near = stored(_meet(kept_hashes(docs, window), item_hashes, ["hash"]).select("text_hash").distinct(), "matched-texts")
+    matched = _words(_meet(texts, near, ["text_hash"]), "text", c("text_hash"))
+    met = _meet(fingerprints(matched.withColumn("n_words", c("n")), window), known, ["hash", "run"]).select(
         "text_hash", "n_words", "item", "at",
         _common("left", "item_left").alias("before"), _common("right", "item_right").alias("after"))
     hits = met.where(c("before") + GRAM + c("after") >= window).select(

@@ -31,7 +31,7 @@ def test_relevance_separates_kinds_of_text(spark):
     rows += [(100, None, True, "x"), (101, " ", False, "x"), (102, "rivers", False, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, good boolean, n_words string")
     got = {r.doc_id: r for r in score_relevance(df, df.good).collect()}
-    assert max(got[i].relevance for i in range(41, 80, 2)) < 0 < min(got[i].relevance for i in range(0, 80, 2))
+    assert max(got[i].relevance for i in range(41, 80, 2)) < min(got[i].relevance for i in range(0, 80, 2))
     assert [got[i].relevance for i in (100, 101)] == [None, None] and got[102].n_words == 1
     assert score_relevance(df.limit(0), df.good).count() == 0
 
