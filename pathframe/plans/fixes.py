@@ -23,7 +23,7 @@ from ..operators.scaling import apply_stored_bounds, fit_bounds
 from ..operators.sequences import feature_vector, length_cap, pad
 from ..operators.stitch import stitched_offsets
 from ..session import job_path, materialize
-from ..sources.fixes import data_files, read_fix_table
+from ..sources.fixes import DATA_FILE_SUFFIX, data_files, parse_fix_files, read_fix_table
 from ..sources.tables import read_by_date, write_by_date
 from . import trajectories as tj
 
@@ -36,9 +36,28 @@ def raw_fixes(spark: SparkSession, tables: str) -> DataFrame:
     return read_fix_table(spark, f"{tables}/taxi_fixes.parquet")
 
 
+def data_fixes(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw fixes that came in data files, the ones that cleaning starts from."""
+    return raw_fixes(spark, tables).where(F.col("file_name").endswith(DATA_FILE_SUFFIX))
+
+
+def import_fix_archive(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Read older CSV files, each by its own header, and write the usable fixes as clean points by date."""
+    c = F.col
+    files = spark.read.parquet(f"{tables}/archive_files.parquet").where(c("path").endswith(DATA_FILE_SUFFIX))
+    fixes = parse_fix_files(files.select("file_id", "content")).withColumn("time", parse_fix_time(c("time")))
+    complete = c("latitude") != 0
+    for name in ("plate", "longitude", "latitude", "time", "status"):
+        complete = complete & c(name).isNotNull()
+    fixes = fixes.withColumn("usable", F.coalesce(complete, F.lit(False)))
+    write_by_date(fixes.where("usable").drop("usable").withColumn("date", F.to_date("time")),
+                  out or job_path(spark, "archive_points"), ("plate", "time"))
+    return fixes
+
+
 def clean_points(spark: SparkSession, tables: str, keep=()) -> DataFrame:
     """Clean fixes with coordinates zeroed: the input of every trajectory job."""
-    return tj.prepared_points(raw_fixes(spark, tables), keep=keep)
+    return tj.prepared_points(data_fixes(spark, tables), keep=keep)
 
 
 def step_table(spark: SparkSession, tables: str, *, spherical: bool = False) -> DataFrame:
@@ -54,7 +73,7 @@ def point_table(spark: SparkSession, tables: str, *, spherical: bool = False) ->
 
 def clean_fixes_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the clean point table partitioned by date and return it as read back."""
-    clean = cl.clean_fixes(raw_fixes(spark, tables))
+    clean = cl.clean_fixes(data_fixes(spark, tables))
     out = out or job_path(spark, "clean_fixes")
     write_by_date(clean, out, ("plate", "time"))
     return read_by_date(spark, out, clean.schema, clean.columns)
@@ -108,7 +127,7 @@ def cleaning_breakdown(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_fix_keys(spark: SparkSession, tables: str) -> DataFrame:
-    clean = cl.clean_fixes(raw_fixes(spark, tables))
+    clean = cl.clean_fixes(data_fixes(spark, tables))
     g = clean.groupBy("plate", "time").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("longitude", "latitude", "status").alias("n_versions"),
@@ -121,8 +140,8 @@ def arrival_lag_by_file(spark: SparkSession, tables: str) -> DataFrame:
     t = parse_fix_time(F.col("time"))
     x = raw.select("file_name", t.alias("t"), "received_at").where(F.col("t").isNotNull())
     x = x.withColumn("lag", seconds_between(F.col("t"), F.col("received_at")))
-    file_day = F.to_date(F.regexp_extract("file_name", r"([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv$", 1),
-                         "yyyy_MM_dd")
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv$", 1),
+                             "yyyy_MM_dd")
     stats = x.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("lag") > 3600).alias("n_late"),
@@ -133,7 +152,7 @@ def arrival_lag_by_file(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def occupancy_by_hour(spark: SparkSession, tables: str) -> DataFrame:
-    clean = cl.clean_fixes(raw_fixes(spark, tables))
+    clean = cl.clean_fixes(data_fixes(spark, tables))
     g = clean.groupBy(F.hour("time").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_fixes"),
         F.count_if(F.col("status") == 1).alias("occupied"),
@@ -143,7 +162,7 @@ def occupancy_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def busiest_taxis_per_day(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    clean = cl.clean_fixes(raw_fixes(spark, tables))
+    clean = cl.clean_fixes(data_fixes(spark, tables))
     per = clean.groupBy("date", "plate").agg(F.count(F.lit(1)).alias("n_fixes"))
     w = Window.partitionBy("date").orderBy(F.desc("n_fixes"), "plate")
     day = Window.partitionBy("date")
@@ -154,14 +173,14 @@ def busiest_taxis_per_day(spark: SparkSession, tables: str, k: int = 3) -> DataF
 
 
 def approx_distinct_taxis_per_day(spark: SparkSession, tables: str) -> DataFrame:
-    clean = cl.clean_fixes(raw_fixes(spark, tables))
+    clean = cl.clean_fixes(data_fixes(spark, tables))
     return clean.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_fixes"),
         F.greatest(F.approx_count_distinct("plate", rsd=0.02), F.lit(1)).cast("long").alias("n_taxis"))
 
 
 def time_of_day_features(spark: SparkSession, tables: str) -> DataFrame:
-    times = cl.clean_fixes(raw_fixes(spark, tables)).select("time").distinct()
+    times = cl.clean_fixes(data_fixes(spark, tables)).select("time").distinct()
     t = F.col("time")
     return times.select("time", seconds_since_midnight(t).alias("seconds_since_midnight"),
                         day_fraction(t).alias("day_fraction"),

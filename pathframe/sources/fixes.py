@@ -26,27 +26,55 @@ FIX_TABLE_SCHEMA = T.StructType(CSV_SCHEMA.fields + [
 DATA_FILE_SUFFIX = ".csv"
 
 
+#: A record and a field of CSV text: runs of plain characters and quoted parts.
+_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def read_fix_table(spark: SparkSession, path: str) -> DataFrame:
-    """The landed fix table (parquet), restricted to rows from ``*.csv`` files."""
-    df = spark.read.schema(FIX_TABLE_SCHEMA).parquet(path)
-    return df.where(F.col("file_name").endswith(DATA_FILE_SUFFIX))
+    """The landed fix table (parquet), every row of it."""
+    return spark.read.schema(FIX_TABLE_SCHEMA).parquet(path)
+
+
+def parse_fix_files(files: DataFrame, content: str = "content") -> DataFrame:
+    """One row per record of each CSV text, with the columns that its own first line names.
+
+    Adds plate, longitude, latitude, time (as text) and status to the other
+    columns of ``files``.  Other named columns are ignored.  Absent columns,
+    short lines, empty text and unreadable numbers give null; blank lines give
+    no row.  A text is split by the task that holds it, so files should be of
+    a daily file's size.
+    """
+    c = F.col
+    fields = lambda record: F.transform(
+        F.regexp_extract_all(F.concat(F.rtrim(record, F.lit("\r")), F.lit(",")), F.lit(_FIELD), F.lit(1)),
+        lambda x: F.replace(F.regexp_replace(x, '^[ \t]*"|"[ \t]*$', ""), F.lit('""'), F.lit('"')))
+    kept = [n for n in files.columns if n != content]
+    x = files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), F.lit(0)).alias("__records"))
+    x = x.select(*kept, fields(F.get("__records", F.lit(0))).alias("__names"),
+                 F.posexplode_outer("__records").alias("__at", "__record"))
+    x = x.where((c("__at") > 0) & c("__record").rlike(r"\S")).withColumn("__values", fields(c("__record")))
+    value = lambda name: F.btrim(F.get("__values", F.array_position("__names", name).cast("int") - 1), F.lit(" \t"))
+    number = lambda name: F.when(value(name).rlike(_NUMBER), value(name).try_cast("double"))
+    whole = F.when(number("plate") == F.floor(number("plate")), value("plate").try_cast("decimal(38,6)").try_cast("long"))
+    return x.select(*kept, whole.alias("plate"), number("longitude").alias("longitude"),
+                    number("latitude").alias("latitude"), F.nullif(value("time"), F.lit("")).alias("time"),
+                    number("status").alias("status"))
 
 
 def read_fix_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> DataFrame:
-    """Every ``*.csv`` file under ``folder`` with a header, as raw fixes.
+    """Every ``*.csv`` file under ``folder``, as raw fixes; see :func:`parse_fix_files`.
 
-    The schema is declared, so header-only files add no rows and malformed
-    values become null instead of changing column types.  Other files in the
-    folder (notes, partial uploads, backups) are ignored.  ``file_name`` is
-    the file's path relative to ``folder``.
+    Other files in the folder (notes, partial uploads, backups) are ignored.
+    ``file_name`` is the file's path relative to ``folder``.
     """
-    df = (spark.read.schema(CSV_SCHEMA)
-          .options(header=True, pathGlobFilter="*" + DATA_FILE_SUFFIX,
-                   recursiveFileLookup=str(recursive).lower(), mode="PERMISSIVE")
-          .csv(folder))
     root = folder.rstrip("/").split("://")[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _quote(root) + "/", "")
-    return df.withColumn("file_name", rel)
+    files = (spark.read.options(pathGlobFilter="*" + DATA_FILE_SUFFIX, recursiveFileLookup=str(recursive).lower())
+             .text(folder, wholetext=True)
+             .select(F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _quote(root) + "/", "").alias("file_name"),
+                     F.col("value").alias("content")))
+    return parse_fix_files(files).select(*CSV_SCHEMA.names, "file_name")
 
 
 def _quote(text: str) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.times import ntz_to_instant
 from ..plans.tracks import predict_requests
 from ..sources.models import StoredModel
 
@@ -26,27 +25,22 @@ REQUEST_SCHEMA = T.StructType([
 
 
 def score_request_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         model: StoredModel, *, retry_window: str = "1 day",
-                         files_per_batch: int = 1, available_now: bool = True):
-    """Predict each request once; retries (equal copies) are dropped.
+                         model: StoredModel, *, files_per_batch: int = 1, available_now: bool = True):
+    """Predict each request once, however late it or a retry (an equal copy) comes.
 
-    Deduplication keeps request ids in state only within ``retry_window`` of
-    the submission time watermark, so state stays bounded.  Predictions of a
-    micro-batch are written under its batch id; a replay replaces them.
+    A micro-batch leaves out the ids that earlier batches have written.  Its
+    predictions are written under its batch id, so a replay replaces them.
     """
     req = (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
            .parquet(landing))
-    first = (req.withColumn("__submitted", ntz_to_instant(F.col("submitted_at")))
-             .withWatermark("__submitted", retry_window)
-             .dropDuplicatesWithinWatermark(["request_id"])
-             .drop("__submitted"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        pred = predict_requests(batch, model)
-        pred.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if batch_id:
+            scored = spark.read.parquet(table).where(F.col("batch_id") < batch_id).select("request_id")
+            batch = batch.join(scored, "request_id", "leftanti")
+        predict_requests(batch, model).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    w = first.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    w = req.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     q = w.trigger(availableNow=True).start() if available_now else w.start()
     if available_now:
         q.awaitTermination()

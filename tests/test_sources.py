@@ -51,3 +51,21 @@ def test_date_partitioned_round_trip(spark, tmp_path):
     assert one.count() == 15
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_columns_are_found_by_each_files_header(spark, tmp_path):
+    # Files made up for the test: reordered, quoted and missing columns, CRLF, blank and short lines.
+    (tmp_path / "a.csv").write_bytes(
+        b'time,latitude,extra,longitude,status,plate\r\n"2016-10-18 00:00:06",22.5,"x, ""y""\n",114.0,1.0,2.0\r\n'
+        b" \t\r\n2016-10-18 00:00:07, 2.25e1 ,,NaN\r\n")
+    (tmp_path / "b.csv").write_text("plate,longitude,latitude,time\n3,1f,0.5,,9\n2.5,-.5,x,t")
+    got = sorted((tuple(r) for r in read_fix_files(spark, str(tmp_path)).collect()), key=str)
+    assert got == sorted([
+        (2, 114.0, 22.5, "2016-10-18 00:00:06", 1.0, "a.csv"), (None, None, 22.5, "2016-10-18 00:00:07", None, "a.csv"),
+        (3, None, 0.5, None, None, "b.csv"), (None, -0.5, None, "t", None, "b.csv")], key=str)
+
+
+def test_final_line_break_is_not_a_time(spark):
+    from pathframe.functions.times import parse_fix_time
+    rows = spark.createDataFrame([("2016-10-18 00:00:06\n",), (" 2016-10-18 00:00:06\t",)], "t string")
+    assert [r.t is None for r in rows.select(parse_fix_time(F.col("t")).alias("t")).collect()] == [True, False]
