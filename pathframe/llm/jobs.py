@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_path
-from . import archives, decontamination, languages, mixing, relevance, sharding, tokens, vectors
+from . import archives, decontamination, languages, mixing, relevance, repeated_text, sharding, tokens, vectors
 from .near_duplicates import near_duplicates
 
 
@@ -100,3 +100,8 @@ def quality_relevance(spark: SparkSession, tables: str) -> DataFrame:
     labels = read(spark, tables, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("__target"))
     docs = read(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
     return relevance.score_relevance(docs, F.coalesce("__target", F.lit(False))).drop("__target")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of an earlier place, and a digest of the rest."""
+    return repeated_text.without_repeats(read(spark, tables, "documents")).drop("kept")
