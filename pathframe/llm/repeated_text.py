@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .text_hashes import mix
+from .text_hashes import mix, power_tables
 
 GRAM = 32
 _PART_BYTES = 8 << 20
@@ -31,11 +31,10 @@ _U = np.uint64
 
 def _parts(data: np.ndarray, length: int):
     """(hash, first start, last start) of the runs of strings that share their smallest gram."""
-    grams = np.zeros(len(data) - GRAM + 1, _U)
-    value = data.astype(_U) + _U(1)
-    for k in range(GRAM):
-        grams = grams * _U(0x100000001B3) + value[k:k + len(grams)]
-    grams = mix(grams)
+    up, down = power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, _U)
+    np.cumsum((data.astype(_U) + _U(1)) * up[:len(data)], out=sums[1:])
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
     span, starts = length - GRAM + 1, len(data) - length + 1
     at = np.empty(starts, np.int64)
     for a in range(0, starts, 1 << 16):

@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(33))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the radix and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers.get("up", ())) < n:
         size = max(n, GROUP_BYTES + (1 << 16))
@@ -78,7 +78,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word."""
-    up, down = _power_tables(len(data) + 1)
+    up, down = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, _U)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U))
