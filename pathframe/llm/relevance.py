@@ -88,9 +88,11 @@ def score_relevance(docs: DataFrame, target: Column, *, text: str = "text", most
     bits = min(most_bits, max(12, math.ceil(math.log2(length / 64 + 1))))
     found = rows.mapInArrow(
         partial(_counts, bits=bits), "cell long, words long, pairs long, target_words long, target_pairs long"
-    ).groupBy("cell").agg(*[F.sum(n).alias(n) for n in ("words", "pairs", "target_words", "target_pairs")]).toPandas()
+    ).groupBy("cell").agg(*[F.sum(n).alias(n) for n in ("words", "pairs", "target_words", "target_pairs")]).toArrow()
     counts = np.zeros((4, 1 << bits), np.float32)
-    counts[:, found["cell"].to_numpy(np.int64)] = found.drop(columns="cell").to_numpy(np.float32).T
+    cells = found["cell"].to_numpy()
+    for k, name in enumerate(found.column_names[1:]):
+        counts[k, cells] = found[name].to_numpy()
     table = docs.sparkSession.sparkContext.broadcast(counts)
     kept = [c for c in docs.columns if c not in ("n_words", "relevance")]
     packed = docs.select(F.struct(*[F.col(c) for c in kept if c != text] or [F.lit(0)]).alias("row"), F.col(text).alias("text"))
