@@ -32,7 +32,7 @@ class _Params(Params):
     learningRate = Param(Params._dummy(), "learningRate", "Adam step size", TypeConverters.toFloat)
     batchSize = Param(Params._dummy(), "batchSize", "sequences per batch", TypeConverters.toInt)
     epochs = Param(Params._dummy(), "epochs", "passes over the data", TypeConverters.toInt)
-    shards = Param(Params._dummy(), "shards", "parallel shards averaged after every epoch",
+    shards = Param(Params._dummy(), "shards", "parallel shards averaged after every few epochs",
                    TypeConverters.toInt)
     seed = Param(Params._dummy(), "seed", "seed of initial weights, shuffling and dropout",
                  TypeConverters.toInt)
@@ -43,7 +43,7 @@ class _Params(Params):
 class SequenceClassifier(Estimator, _Params):
     def __init__(self, cell: str = "gru", hidden: int = 256, layers: int = 3, dropout: float = 0.2,
                  learningRate: float = 0.0005, batchSize: int = 32, epochs: int = 250,
-                 shards: int = 1, seed: int = 42, labels=(1, 2, 3, 4, 5)):
+                 shards: int = 4, seed: int = 42, labels=(1, 2, 3, 4, 5)):
         super().__init__()
         self._set(cell=cell, hidden=hidden, layers=layers, dropout=dropout,
                   learningRate=learningRate, batchSize=batchSize, epochs=epochs, shards=shards,

@@ -60,8 +60,12 @@ def clean_points(spark: SparkSession, tables: str, keep=()) -> DataFrame:
     return tj.prepared_points(data_fixes(spark, tables), keep=keep)
 
 
-def step_table(spark: SparkSession, tables: str, *, spherical: bool = False) -> DataFrame:
-    return tj.steps(clean_points(spark, tables), spherical=spherical)
+def step_table(spark: SparkSession, tables: str, *, spherical: bool = False, plates=None) -> DataFrame:
+    """The step table of all taxis, or of ``plates``, chosen before anything is shuffled."""
+    points = clean_points(spark, tables)
+    if plates is not None:
+        points = points.where(F.col("plate").isin(*plates))
+    return tj.steps(points, spherical=spherical)
 
 
 def point_table(spark: SparkSession, tables: str, *, spherical: bool = False) -> DataFrame:
@@ -273,13 +277,13 @@ def trajectory_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def unscaled_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Every point with motion and its trajectory's aggregates, unscaled.
+def unscaled_points(spark: SparkSession, tables: str, plates=None) -> DataFrame:
+    """Every point (of ``plates`` if given) with motion and its trajectory's aggregates, unscaled.
 
     The step table feeds both the points and the aggregates joined back, so
     it is materialised once.
     """
-    st = materialize(step_table(spark, tables))
+    st = materialize(step_table(spark, tables, plates=plates))
     return tj.with_aggregates(tj.point_steps(st), tj.summary(st))
 
 
@@ -424,7 +428,7 @@ def driver_feature_profile(spark: SparkSession, tables: str, labels=LABELLED_PLA
     Shows whether the drivers differ in where and how they drive before a
     classifier is trained on them.
     """
-    pts = unscaled_points(spark, tables).where(F.col("plate").isin(*labels))
+    pts = unscaled_points(spark, tables, labels)
     aggs = [F.count_distinct("date", "run").alias("n_trajectories"),
             F.count(F.lit(1)).alias("n_points"),
             F.avg(F.col("status").cast("double")).alias("occupied_share")]

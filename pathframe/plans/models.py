@@ -34,13 +34,11 @@ def scored_trajectories(spark: SparkSession, tables: str, model_id: str, *,
                         known_only: bool = False, test_only: bool = False, seed: int = 42) -> DataFrame:
     """Logits and prediction per trajectory under a stored model.
 
-    Restrictions to the model's plates and to the test split are filters on
-    the points (the split is a hash of the key), applied before any shuffle.
+    Only the model's plates are read if ``known_only``; the test split is a
+    hash of the trajectory key and filters the points once they have one.
     """
     model = stored_model(spark, tables, model_id)
-    pts = unscaled_points(spark, tables)
-    if known_only:
-        pts = pts.where(F.col("plate").isin(*model.labels))
+    pts = unscaled_points(spark, tables, model.labels if known_only else None)
     if test_only:
         pts = pts.where(split_of(seed) == "test")
     return score_sequences(model_inputs(pts, model), model, keys=TRAJECTORY_KEY)
