@@ -73,12 +73,20 @@ def _joined(df: DataFrame, column: str, size: int, join) -> DataFrame:
     return pairs(size - width) if width < size else df
 
 
-def kept_hashes(words: DataFrame, window: int) -> DataFrame:
-    """The distinct smallest hashes of a text's windows (and of the shorter ones at its end), one row each."""
-    x = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    x = _joined(x, "hashes", GRAM, lambda a, b: F.xxhash64(a, b))
-    x = _joined(x, "hashes", window - GRAM + 1, lambda a, b: F.least(a, b))
-    return x.drop("words", "n").withColumn("hash", F.explode_outer(F.array_distinct("hashes"))).drop("hashes")
+def telling_hashes(words: DataFrame, window: int, lengths: list[int]) -> DataFrame:
+    """The distinct smallest hashes of a text's windows and those of its runs of ``lengths`` words, one row each.
+
+    Shorter runs at a text's end are hashed too.
+    """
+    x = words.withColumn("word_hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("smallest", F.col("word_hashes"))
+    x = _joined(x, "smallest", GRAM, lambda a, b: F.xxhash64(a, b))
+    x = _joined(x, "smallest", window - GRAM + 1, lambda a, b: F.least(a, b))
+    found = [F.array_distinct("smallest")]
+    for length in lengths:
+        x = _joined(x.withColumn(f"runs_{length}", F.col("word_hashes")), f"runs_{length}", length, lambda a, b: F.xxhash64(a, b))
+        found.append(F.col(f"runs_{length}"))
+    keys = [k for k in words.columns if k != "words"]
+    return x.select(*keys, F.explode_outer(F.concat(*found)).alias("hash"))
 
 
 def _common(a: str, b: str) -> Column:
@@ -88,9 +96,9 @@ def _common(a: str, b: str) -> Column:
     return F.when(first_other > 0, first_other - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
 
 
-def _meet(docs: DataFrame, items: DataFrame, on: list[str]) -> DataFrame:
+def _meet(docs: DataFrame, items: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join against the items, sent to every executor only if there are few enough."""
-    return docs.join(F.broadcast(items) if items.count() <= BROADCAST_ROWS else items, on)
+    return docs.join(F.broadcast(items) if items.count() <= BROADCAST_ROWS else items, on, how)
 
 
 def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item_id: str = "item_id",
@@ -98,9 +106,9 @@ def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item
     """Words of each text that lie in a window of some item.
 
     A window is ``window`` consecutive words of an item, or all of a shorter
-    item.  Returns one row per distinct text of ``docs`` that has a hit:
+    item.  Returns one row per distinct text of ``docs`` that is not null:
     ``text_hash`` (xxhash64), ``n_words``, ``n_hit`` and ``items`` (sorted ids,
-    as strings).  Null texts and texts without words never match; an item
+    as strings).  Texts without words never match; an item
     without an id marks words but is not listed.
     """
     c = F.col
@@ -109,36 +117,41 @@ def contamination(docs: DataFrame, items: DataFrame, *, text: str = "text", item
     items = stored(_words(items, item_text, c(item_id).cast("string").alias("item")).where("n > 0"), "item-words")
     known = stored(fingerprints(items, window).drop("at").distinct(), "item-fingerprints")
     known = known.select("item", "hash", "run", c("left").alias("item_left"), c("right").alias("item_right"))
-    # texts that share a kept hash with an item; only these are matched word by word
-    item_hashes = stored(kept_hashes(items.where(c("n") >= window).select("words", "n"), window).distinct(), "item-hashes")
-    near = stored(_meet(kept_hashes(docs, window), item_hashes, ["hash"]).select("text_hash").distinct(), "matched-texts")
-    matched = _words(_meet(texts, near, ["text_hash"]), "text", c("text_hash"))
-    met = _meet(fingerprints(matched.withColumn("n_words", c("n")), window), known, ["hash", "run"]).select(
+    short = items.where(c("n") < window).select("item", c("words").alias("run"), "n")
+    lengths = sorted(r.n for r in short.select("n").distinct().collect())
+    # texts that share a telling hash with an item; only these are matched word by word
+    item_hashes = telling_hashes(items.where(c("n") >= window).select("words", "n"), window, []).select("hash")
+    for length in lengths:
+        runs = telling_hashes(items.where(c("n") == length).select("words", "n"), window, [length])
+        item_hashes = item_hashes.union(runs.select("hash"))
+    item_hashes = stored(item_hashes.where("hash is not null").distinct().withColumn("known", F.lit(True)), "item-hashes")
+    sizes = stored(_meet(telling_hashes(docs, window, lengths), item_hashes, ["hash"], "left").groupBy("text_hash").agg(
+        F.max("n").alias("n_words"), F.coalesce(F.max("known"), F.lit(False)).alias("near")), "text-sizes")
+    near = sizes.where("near").select("text_hash")
+    docs = _words(_meet(texts, near, ["text_hash"]), "text", c("text_hash"))
+    met = _meet(fingerprints(docs.withColumn("n_words", c("n")), window), known, ["hash", "run"]).select(
         "text_hash", "n_words", "item", "at",
         _common("left", "item_left").alias("before"), _common("right", "item_right").alias("after"))
     hits = met.where(c("before") + GRAM + c("after") >= window).select(
         "text_hash", "n_words", "item", (c("at") - c("before")).alias("first"),
         (c("at") + GRAM - 1 + c("after")).alias("last"))
     # shorter items are one window each: met as whole runs of their length
-    short = items.where(c("n") < window).select("item", c("words").alias("run"), "n")
-    for length in sorted(r.n for r in short.select("n").distinct().collect()):
+    for length in lengths:
         runs = docs.select("text_hash", c("n").alias("n_words"), "words",
                            F.explode_outer(_places(length, length)).alias("first")).where("first is not null")
         runs = runs.select("text_hash", "n_words", "first", F.slice("words", c("first") + 1, F.lit(length)).alias("run"))
         hits = hits.unionByName(_meet(runs, short.where(c("n") == length).drop("n"), ["run"]).select(
             "text_hash", "n_words", "item", "first", (c("first") + length - 1).alias("last")))
     spans = F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))
-    return hits.groupBy("text_hash", "n_words").agg(
+    hits = hits.groupBy("text_hash").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"), F.sort_array(F.collect_set("item")).alias("items")
-    ).select("text_hash", "n_words", F.size(F.array_distinct(F.flatten(spans))).alias("n_hit"), "items")
-
-
-def count_words(text: Column) -> Column:
-    """Words of a text as :func:`contamination` takes them; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0))
+    ).select("text_hash", F.size(F.array_distinct(F.flatten(spans))).alias("n_hit"), "items")
+    return sizes.join(hits, "text_hash", "left").select(
+        "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, *, text: str = "text", **options) -> DataFrame:
     """``docs`` without those that hold a window of an item; columns stay as they are."""
-    found = stored(contamination(docs, items, text=text, **options).select("text_hash").distinct(), "contaminated-texts")
+    found = stored(contamination(docs, items, text=text, **options).where("n_hit > 0").select("text_hash"), "contaminated-texts")
     return docs.join(found, F.xxhash64(docs[text]) == found["text_hash"], "leftanti")

@@ -24,11 +24,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     c = F.col
     docs = read(spark, tables, "documents")
     hits = decontamination.contamination(docs, read(spark, tables, "benchmark"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       decontamination.count_words(c("text")).alias("n_words"))
+    rows = docs.select("doc_id", F.when(c("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
     listed = F.coalesce("items", F.array().cast("array<string>"))
-    return rows.join(hits, ["text_hash", "n_words"], "left").select(
-        "doc_id", c("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return rows.join(hits, "text_hash", "left").select(
+        "doc_id", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(listed).cast("long").alias("n_items"), F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"),
         F.coalesce(c("n_hit") > 0, F.lit(False)).alias("contaminated"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from pathframe.llm.decontamination import contamination, count_words
+from pathframe.llm.decontamination import contamination
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -44,13 +44,13 @@ def test_hits_equal_a_search(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.text_hash: r for r in contamination(
         docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    rows = docs.selectExpr("*", "xxhash64(text) h").withColumn("n", count_words(docs["text"])).collect()
+    rows = docs.selectExpr("*", "xxhash64(text) h").collect()
     some = 0
     for r in rows:
         n, hit, ids = by_search(r.text, items)
         got = found.get(r.h)
-        assert r.n == n
-        assert (hit, ids) == ((got.n_hit, got["items"]) if got else (0, [])), r.text
+        assert (n, hit, ids) == ((got.n_words, got.n_hit, got["items"]) if got else (0, 0, [])), r.text
+        assert (got is None) == (r.text is None)
         some += hit > 0
     assert some > 30
 
@@ -58,5 +58,6 @@ def test_hits_equal_a_search(spark):
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     one = spark.createDataFrame([(1, 1, "a b c")], none.schema)
-    assert contamination(none, one).count() == contamination(one, none).count() == 0
+    assert contamination(none, one).count() == 0
+    assert [(r.n_words, r.n_hit, r["items"]) for r in contamination(one, none).collect()] == [(3, 0, [])]
     assert [r.n_hit for r in contamination(one, one).collect()] == [3]
