@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .columns import SCALED, TRAJECTORY_KEY
@@ -20,7 +20,7 @@ from .operators.recurrent import score_sequences
 from .operators.scaling import add_time_of_day, apply_stored_bounds, fit_bounds
 from .operators.sequences import assemble, length_cap
 from .plans import training as tr
-from .sources.models import StoredModel
+from .sources.models import StoredModel, load_model, model_frame, read_model_table, save_model_table
 
 
 class _Params(Params):
@@ -82,6 +82,15 @@ class SequenceClassifierModel(Model):
         self.stored = stored
         self.loss_curve = []
 
+    def save(self, path: str) -> None:
+        """Write weights, bounds, cap and labels as a model table, replacing an earlier one."""
+        save_model_table(model_frame(SparkSession.active(), self.stored), path)
+
+    @classmethod
+    def load(cls, path: str) -> "SequenceClassifierModel":
+        table = read_model_table(SparkSession.active(), path)
+        return cls(load_model(table, table.select("model_id").first()["model_id"]))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         m = self.stored
         pts = add_time_of_day(apply_stored_bounds(dataset, m.scaler_min, m.scaler_max))

@@ -15,9 +15,6 @@ from ..functions.times import parse_fix_time
 
 REQUIRED = ("plate", "longitude", "latitude", "time", "status")
 
-# Reasons a raw fix is dropped, in the order they are tested.
-DROP_REASONS = ("null_field", "nan_coordinate", "zero_latitude", "bad_time")
-
 
 def is_complete(df: DataFrame, columns=None) -> Column:
     """No null in the given columns (default all) and no NaN coordinate."""

@@ -37,13 +37,13 @@ def trajectory_aggregates(points: DataFrame, key, weight: str | None = "copies",
                           extent: bool = False) -> DataFrame:
     """Per trajectory: status, n_points, total_distance and average_speed.
 
-    ``points`` may be collapsed (a ``weight`` column counting copies, whose
-    extra copies contribute 0 distance and 0 speed) or one row per point
+    ``points`` may be collapsed (a ``weight`` column counting copies from
+    ``step`` on, whose extra copies contribute 0 distance and 0 speed) or one row per point
     (``weight=None``).  Average speed is the unweighted mean of step speeds,
     the 0 of the first step included.  Partial aggregation runs before the
     shuffle, so a very long trajectory does not gather in one task.
     """
-    n = F.sum(weight) if weight else F.count(F.lit(1))
+    n = F.max(F.col("step") + F.col(weight) - 1) if weight else F.count(F.lit(1))
     more = []
     if extent:
         more = [F.min("time").alias("start_time"), F.max("time").alias("end_time"),

@@ -33,11 +33,6 @@ def split_of(seed: int = 42, cols=TRAJECTORY_KEY, test_percent: int = 20) -> Col
     return F.when(bucket_of(seed, cols) < test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
-def with_split(df: DataFrame, seed: int = 42, cols=TRAJECTORY_KEY,
-               test_percent: int = 20) -> DataFrame:
-    return df.withColumn("split", split_of(seed, cols, test_percent))
-
-
 def assign_batches(keys: DataFrame, *, key=TRAJECTORY_KEY, shards: int = 4,
                    batch_size: int = 32, epoch: int = 0, seed: int = 42,
                    sub_buckets: int = 64) -> DataFrame:

@@ -36,7 +36,7 @@ def collapse_copies(df: DataFrame, columns, weight: str = "copies") -> DataFrame
 
 def run_scan(df: DataFrame, keys, order, *, status: str = "status",
              weight: str = "copies", carry=("time", "longitude", "latitude"),
-             chunk_seconds: int = 3600) -> DataFrame:
+             before_run=(), chunk_seconds: int = 3600) -> DataFrame:
     """Number status runs and steps of distinct points within each group.
 
     ``df`` has one row per distinct point with a ``weight`` count of copies;
@@ -45,7 +45,9 @@ def run_scan(df: DataFrame, keys, order, *, status: str = "status",
     ``carry``.  Adds ``run`` (from 1 per group, +1 at each status change),
     ``step`` (1-based position of the row's first copy within its run) and
     ``prev_<c>`` for each ``carry`` column: the value at the previous point of
-    the same run, null at a run's first step.
+    the same run, null at a run's first step.  ``before_<c>``, for the carried
+    columns in ``before_run``, is the value at the previous point of any run.
+    Rows with a null in ``keys`` or the time are left out.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     c = F.col
@@ -54,6 +56,9 @@ def run_scan(df: DataFrame, keys, order, *, status: str = "status",
     upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     x = df.withColumn(_CH, F.floor(seconds_since_midnight(c(time)) / F.lit(chunk_seconds)))
+    # The join below needs these; asking here gives both of its sides one shared shuffle.
+    for k in (*keys, _CH):
+        x = x.where(c(k).isNotNull())
     x = x.withColumns({"__ps": F.lag(status).over(wc),
                        **{f"__p_{k}": F.lag(k).over(wc) for k in carry}})
     x = x.withColumns({
@@ -108,6 +113,7 @@ def run_scan(df: DataFrame, keys, order, *, status: str = "status",
         **{f"prev_{k}": F.when(c("__first"), F.when(cont, c(f"__prev.{k}")))
            .when(c("__chg"), F.lit(None))
            .otherwise(c(f"__p_{k}")) for k in carry},
+        **{f"before_{k}": F.when(c("__first"), c(f"__prev.{k}")).otherwise(c(f"__p_{k}")) for k in before_run},
     })
     return out.drop(*[n for n in out.columns if n.startswith("__")])
 
@@ -139,27 +145,19 @@ def run_window(df: DataFrame, keys, order, *, status: str = "status",
 
 
 def expand_copies(df: DataFrame, weight: str = "copies",
-                  zero=("distance", "duration", "speed"), *, block: int = 1_000_000) -> DataFrame:
+                  zero=("distance", "duration", "speed"), *, block: int = 10_000) -> DataFrame:
     """One row per copy again: copies after the first take the next steps.
 
     A repeat sits at the same place and time as the point before it, so its
-    step distance, duration and speed are 0.  A row with more than ``block``
-    copies is first cut into blocks that are spread over tasks, so a burst
-    of repeats is not expanded by one task; only those rare rows move.
-    ``df`` is read twice (small and large rows), so pass a materialised table.
+    step distance, duration and speed are 0.  Copies are expanded in blocks
+    of ``block``, so no array grows with the number of repeats.
     """
     c = F.col
-    k = "__copy"
-    small = df.where(c(weight) <= block).withColumn(
-        k, F.explode(F.sequence(F.lit(0), c(weight).cast("int") - 1)))
-    big = df.where(c(weight) > block).withColumn(
-        "__blk", F.explode(F.sequence(F.lit(0), F.ceil(c(weight) / block).cast("int") - 1)))
-    big = big.repartition("__blk", "step").withColumn(
-        k, F.explode(F.sequence(c("__blk") * block,
-                                F.least(c(weight), (c("__blk") + 1) * block).cast("int") - 1)))
-    x = small.unionByName(big.drop("__blk"))
+    k, b = "__copy", "__block"
+    x = df.withColumn(b, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c(weight) - 1) / block))))
+    x = x.withColumn(k, F.explode(F.sequence(c(b) * block, F.least(c(weight), (c(b) + 1) * block) - 1)))
     cols = {"step": c("step") + c(k)}
     for z in zero:
         if z in df.columns:
             cols[z] = F.when(c(k) == 0, c(z)).otherwise(F.lit(0.0))
-    return x.withColumns(cols).drop(k, weight)
+    return x.withColumns(cols).drop(k, b, weight)

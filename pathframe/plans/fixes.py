@@ -13,14 +13,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..columns import FEATURES, POINT_KEY, TRAJECTORY_KEY
+from ..columns import DAY_KEY, FEATURES, POINT_KEY, POINT_ORDER, TRAJECTORY_KEY
 from ..functions.times import (cos_time, day_fraction, parse_fix_time, seconds_between,
                                seconds_since_midnight, sin_time)
 from ..operators import clean as cl
 from ..operators.quantiles import exact_quantile
 from ..operators.sampling import assign_batches, split_of
 from ..operators.scaling import apply_stored_bounds, fit_bounds
-from ..operators.sequences import feature_vector, length_cap, pad
+from ..operators.scan import collapse_copies, run_scan
+from ..operators.sequences import feature_vector, length_cap, lengths, pad
 from ..operators.stitch import stitched_offsets
 from ..session import job_path, materialize
 from ..sources.fixes import DATA_FILE_SUFFIX, data_files, parse_fix_files, read_fix_table
@@ -70,7 +71,7 @@ def step_table(spark: SparkSession, tables: str, *, spherical: bool = False, pla
 
 def point_table(spark: SparkSession, tables: str, *, spherical: bool = False) -> DataFrame:
     """One row per clean point with run, step and motion (copies expanded)."""
-    return tj.point_steps(materialize(step_table(spark, tables, spherical=spherical)))
+    return tj.point_steps(step_table(spark, tables, spherical=spherical))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -83,6 +84,23 @@ def clean_fixes_job(spark: SparkSession, tables: str, out: str | None = None) ->
     return read_by_date(spark, out, clean.schema, clean.columns)
 
 
+def deduplicate_fixes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write each clean fix once, with how often and when it was received.
+
+    Trackers send the same fix again, maybe into a later file; rows equal in
+    taxi, time, position and status are one fix.  It keeps the file of its
+    first arrival.
+    """
+    clean = cl.clean_fixes(data_fixes(spark, tables), keep=("file_name", "received_at"))
+    fixes = clean.groupBy("date", "plate", "time", "longitude", "latitude", "status").agg(
+        F.count(F.lit(1)).alias("n_received"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
+        F.min(F.struct("received_at", "file_name"))["file_name"].alias("file_name"))
+    out = out or job_path(spark, "deduplicated_fixes")
+    write_by_date(fixes, out, ("plate", "time"))
+    return read_by_date(spark, out, fixes.schema, [c for c in fixes.columns if c != "date"])
+
+
 def drop_incomplete_fixes(spark: SparkSession, tables: str) -> DataFrame:
     return cl.drop_incomplete(raw_fixes(spark, tables))
 
@@ -250,6 +268,24 @@ def implausible_steps(spark: SparkSession, tables: str, max_speed: float = 70.0)
         F.max("distance").alias("max_distance"))
 
 
+def trajectory_gaps(spark: SparkSession, tables: str, min_seconds: float = 600) -> DataFrame:
+    """Silences of more than ``min_seconds`` between consecutive fixes of a taxi and day.
+
+    ``run`` is the trajectory of the fix before the gap; ``same_run`` tells
+    whether the fix after belongs to it too, so that one trajectory spans the gap.
+    """
+    c = F.col
+    cols = [*DAY_KEY, *POINT_ORDER]
+    points = collapse_copies(clean_points(spark, tables).select(*cols), cols)
+    x = run_scan(points, DAY_KEY, POINT_ORDER, carry=("time",), before_run=("time",))
+    same = c("prev_time").isNotNull()
+    return x.select(
+        *DAY_KEY, c("before_time").alias("gap_start"), c("time").alias("gap_end"),
+        F.timestamp_diff("SECOND", "before_time", "time").cast("long").alias("gap_seconds"),
+        (c("run") - F.when(same, 0).otherwise(1)).cast("long").alias("run"), same.alias("same_run"),
+    ).where(c("gap_seconds") > min_seconds)
+
+
 def stitched_points(spark: SparkSession, tables: str) -> DataFrame:
     """Every clean point with the globally stitched trajectory_id."""
     st = materialize(step_table(spark, tables))
@@ -376,10 +412,12 @@ def approx_length_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
 
 def sequence_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Sequences with the cap fitted on all trajectories; the cap is stored beside them."""
-    seq, cap = tj.fitted_sequences(feature_table(spark, tables))
+    features = feature_table(spark, tables)
     out = out or job_path(spark, "sequence_table")
-    seq.write.mode("overwrite").parquet(f"{out}/sequences")
+    cap = length_cap(lengths(features))
     cap.write.mode("overwrite").parquet(f"{out}/cap")
+    seq = tj.capped_sequences(features, spark.read.schema(cap.schema).parquet(f"{out}/cap"))
+    seq.write.mode("overwrite").parquet(f"{out}/sequences")
     return spark.read.schema(seq.schema).parquet(f"{out}/sequences")
 
 

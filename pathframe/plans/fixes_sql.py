@@ -16,7 +16,7 @@ parsed AS (
   FROM trimmed),
 clean AS (
   SELECT plate, longitude, latitude, CAST(t_parsed AS TIMESTAMP) AS time, CAST(t_parsed AS DATE) AS date,
-         CAST(status AS INTEGER) AS status, file_name
+         CAST(status AS INTEGER) AS status, file_name, received_at
   FROM parsed
   WHERE plate IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL AND status IS NOT NULL
     AND NOT isnan(longitude) AND NOT isnan(latitude) AND latitude <> 0 AND t_parsed IS NOT NULL),
@@ -203,3 +203,20 @@ FROM stepped
 TRAJECTORY_POINT_COUNTS_SQL = "WITH " + RUNS_CTE + """
 SELECT plate, date, run, min(status) AS status, count(*) AS n_points FROM runs GROUP BY ALL
 """
+
+# Silences of more than ten minutes between consecutive fixes of a taxi and day.
+TRAJECTORY_GAPS_SQL = "WITH " + RUNS_CTE + """,
+pairs AS (
+  SELECT plate, date, lag(time) OVER w AS gap_start, time AS gap_end, lag(run) OVER w AS before_run, run
+  FROM runs WINDOW w AS (PARTITION BY plate, date ORDER BY time, longitude, latitude, status))
+SELECT plate, date, gap_start, gap_end, CAST(epoch(gap_end) - epoch(gap_start) AS BIGINT) AS gap_seconds,
+       before_run AS run, before_run = run AS same_run
+FROM pairs WHERE epoch(gap_end) - epoch(gap_start) > 600
+"""
+
+DEDUPLICATE_FIXES_SQL = "WITH " + CLEAN_CTE + """
+SELECT plate, time, longitude + 0.0 AS longitude, latitude, status, count(*) AS n_received,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       min({'at': received_at, 'file': file_name}).file AS file_name
+FROM clean GROUP BY ALL
+"""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import TRAJECTORY_KEY
+from ..columns import FEATURES, TRAJECTORY_KEY
+from ..operators.quantiles import exact_quantile
 from ..operators.recurrent import score_sequences
 from ..operators.sampling import split_of
 from ..operators.scaling import add_time_of_day, apply_stored_bounds
 from ..operators.sequences import assemble
-from ..session import job_path
+from ..session import job_path, materialize
 from ..sources.models import (StoredModel, load_model, read_model_table, save_model_table,
                               validate_models)
 from .fixes import unscaled_points
@@ -52,10 +53,11 @@ def score_sequences_lstm(spark: SparkSession, tables: str, model_id: str = "lstm
     return scored_trajectories(spark, tables, model_id)
 
 
-def accuracy(pred: DataFrame, label: str = "plate", prediction: str = "prediction") -> DataFrame:
-    """n_test, n_correct and their ratio (null when there is nothing to count)."""
-    return pred.agg(F.count(F.lit(1)).alias("n_test"),
-                    F.count_if(F.col(prediction) == F.col(label)).alias("n_correct")).withColumn(
+def accuracy(pred: DataFrame, *by) -> DataFrame:
+    """n_test, n_correct and their ratio (null when there is nothing to count), per ``by`` if given."""
+    return pred.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(F.col("prediction") == F.col("plate")).alias("n_correct")).withColumn(
         "accuracy", F.try_divide(F.col("n_correct"), F.col("n_test")).cast("double"))
 
 
@@ -63,6 +65,12 @@ def evaluate_stored_model(spark: SparkSession, tables: str, model_id: str = "gru
     return accuracy(scored_trajectories(spark, tables, model_id, known_only=True, test_only=True))
 
 
+def model_drift_by_month(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
+    """Held-out accuracy per calendar month, which falls as a model ages."""
+    s = scored_trajectories(spark, tables, model_id, known_only=True, test_only=True)
+    return accuracy(s, F.trunc("date", "month").alias("month"))
+
+
 def confusion_matrix(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
     s = scored_trajectories(spark, tables, model_id, known_only=True, test_only=True)
     return s.groupBy(F.col("plate").alias("label"), "prediction").agg(F.count(F.lit(1)).alias("n"))
@@ -75,13 +83,45 @@ def cross_entropy(logits, target_index):
     return lse - F.element_at(logits, target_index + 1)
 
 
-def cross_entropy_loss(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
-    model = stored_model(spark, tables, model_id)
-    s = scored_trajectories(spark, tables, model_id, known_only=True)
+def trajectory_loss(model: StoredModel):
+    """Cross-entropy of a scored trajectory against its plate."""
     labels = F.array(*[F.lit(int(v)).cast("long") for v in model.labels])
     idx = (F.array_position(labels, F.col("plate").cast("long")) - 1).cast("int")
-    s = s.withColumn("loss", cross_entropy(F.col("logits"), idx))
-    return s.agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"))
+    return cross_entropy(F.col("logits"), idx)
+
+
+def cross_entropy_loss(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
+    s = scored_trajectories(spark, tables, model_id, known_only=True)
+    loss = trajectory_loss(stored_model(spark, tables, model_id))
+    return s.agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"))
+
+
+def feature_importance(spark: SparkSession, tables: str, model_id: str = "gru_small_v2", seed: int = 42) -> DataFrame:
+    """Held-out accuracy and loss when one feature at a time is replaced by its median.
+
+    The nine altered copies of a sequence and the original are scored in one
+    pass.  Without test trajectories the measures are null.
+    """
+    c = F.col
+    model = stored_model(spark, tables, model_id)
+    test = unscaled_points(spark, tables, model.labels).where(split_of(seed) == "test")
+    inputs = materialize(model_inputs(test, model))
+    values = inputs.select(F.explode("features").alias("step")).select(F.posexplode("step").alias("altered", "value"))
+    found = exact_quantile(values, ["altered"], "value", 0.5, width=1e-4, out="median").collect()  # nine rows
+    medians = {r["altered"]: r["median"] for r in found}
+    filled = F.array(*[F.lit(float(medians.get(i, 0.0))).cast("float") for i in range(len(FEATURES))])
+
+    copies = inputs.withColumn("altered", F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1))))
+    copies = copies.withColumn("features", F.transform("features", lambda step: F.transform(
+        step, lambda v, i: F.when(i == c("altered"), F.get(filled, i)).otherwise(v))))
+    scored = score_sequences(copies, model, keys=[*TRAJECTORY_KEY, "altered"])
+    measures = materialize(scored.groupBy("altered").agg(
+        F.avg((c("prediction") == c("plate")).cast("double")).alias("accuracy"),
+        F.avg(trajectory_loss(model)).alias("loss")))
+    base = measures.where("altered = -1").agg(F.max("accuracy").alias("base_accuracy"), F.max("loss").alias("base_loss"))
+    names = spark.createDataFrame(list(enumerate(FEATURES)), "altered int, feature string")
+    return names.join(measures, "altered", "left").crossJoin(F.broadcast(base)).select(
+        "feature", "accuracy", "loss", "base_accuracy", "base_loss")
 
 
 def export_predictions(spark: SparkSession, tables: str, model_id: str = "gru_small_v2",
@@ -111,7 +151,4 @@ def validate_model_table(spark: SparkSession, tables: str) -> DataFrame:
 def per_driver_accuracy(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
     """Held-out recall per known driver: test trajectories, correct ones, share."""
     s = scored_trajectories(spark, tables, model_id, known_only=True, test_only=True)
-    return s.groupBy(F.col("plate").alias("label")).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count_if(F.col("prediction") == F.col("plate")).alias("n_correct")).withColumn(
-        "accuracy", (F.col("n_correct") / F.col("n_test")).cast("double"))
+    return accuracy(s, F.col("plate").alias("label"))

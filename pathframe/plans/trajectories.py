@@ -14,6 +14,7 @@ from ..columns import DAY_KEY, POINT_ORDER
 from ..operators.clean import clean_fixes, zero_out_of_range
 from ..operators.motion import add_step_motion, trajectory_aggregates
 from ..operators.scan import collapse_copies, expand_copies, run_scan
+from ..operators.sequences import assemble, length_cap, lengths
 
 CHUNK_SECONDS = 3600
 
@@ -80,14 +81,16 @@ def scaled_features(unscaled: DataFrame, bounds: DataFrame | None = None) -> Dat
     return add_time_of_day(apply_bounds(unscaled, bounds))
 
 
-def fitted_sequences(features: DataFrame, *, key=None, label: str = "plate") -> tuple[DataFrame, DataFrame]:
+def capped_sequences(features: DataFrame, cap: DataFrame, *, label: str = "plate") -> DataFrame:
+    """One labelled sequence per trajectory, cut at the fitted ``cap``."""
+    seq = assemble(features, cap, label=label)
+    return seq.withColumn("label", F.col("label").cast(features.schema[label].dataType))
+
+
+def fitted_sequences(features: DataFrame, *, label: str = "plate") -> tuple[DataFrame, DataFrame]:
     """Sequences capped at the 95th percentile of the input's trajectory lengths.
 
     Returns (sequences, cap row).
     """
-    from ..columns import TRAJECTORY_KEY
-    from ..operators.sequences import assemble, length_cap
-    key = list(key or TRAJECTORY_KEY)
-    cap = length_cap(features.groupBy(*key).agg(F.count(F.lit(1)).alias("length")))
-    seq = assemble(features, cap, key=key, label=label)
-    return seq.withColumn("label", F.col("label").cast(features.schema[label].dataType)), cap
+    cap = length_cap(lengths(features))
+    return capped_sequences(features, cap, label=label), cap

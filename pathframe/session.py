@@ -9,7 +9,6 @@ setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,9 +18,8 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up locally if unset."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: the context's own folder has a new random part in every session.
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -29,7 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root
 
 
@@ -45,15 +42,6 @@ def job_path(spark: SparkSession, name: str, *, fresh: bool = True) -> str:
     return f"{root}/pathframe/{leaf}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs a plain local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the copy.
 

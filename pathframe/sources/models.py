@@ -117,7 +117,7 @@ def model_from_tensors(model_id: str, tensors: dict) -> StoredModel:
 
 
 def model_rows(model: StoredModel) -> list[tuple]:
-    """The table rows of a model, settings included."""
+    """The table rows of a model, settings included; only those, if it has no weights."""
     out = []
 
     def add(name, arr):
@@ -129,8 +129,9 @@ def model_rows(model: StoredModel) -> list[tuple]:
         add(f"{model.cell}.weight_hh_l{k}", whh)
         add(f"{model.cell}.bias_ih_l{k}", bih)
         add(f"{model.cell}.bias_hh_l{k}", bhh)
-    add("fc.weight", model.fc_weight)
-    add("fc.bias", model.fc_bias)
+    if model.fc_weight is not None:
+        add("fc.weight", model.fc_weight)
+        add("fc.bias", model.fc_bias)
     if model.scaler_min is not None:
         add("scaler.min", model.scaler_min)
         add("scaler.max", model.scaler_max)

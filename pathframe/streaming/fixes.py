@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import instant_to_ntz, ntz_to_instant, seconds_between
+from ..functions.times import seconds_between
 from ..operators import clean as cl
 from ..plans import trajectories as tj
 from ..sources.fixes import FIX_TABLE_SCHEMA
@@ -75,37 +75,36 @@ def hourly_counts(spark: SparkSession, landing: str, table: str, checkpoint: str
                   available_now: bool = True):
     """Clean, on-time fixes per plate and event-time hour.
 
-    The watermark trails the largest event time by the allowed lag, so a
-    window is closed (its state dropped) once no on-time fix can reach it.
-    Changed counts of each micro-batch are written under that batch's id,
-    and the latest count per window is the result (see
-    :func:`read_hourly_counts`), which also covers windows still open when
-    the input ends.
+    Each micro-batch writes its own counts under its id, so a replay replaces
+    them, and :func:`read_hourly_counts` adds them up.  Event times never
+    close a window: one tracker with a clock in the future would close it for
+    all others.  The arrival times stored with the counts do.
     """
-    raw = read_fix_stream(spark, landing, files_per_batch=files_per_batch)
-    clean = cl.clean_fixes(raw, keep=("received_at",))
-    _, on_time = split_late(clean, max_lag_seconds)
-    lag = f"{int(max_lag_seconds)} seconds"
-    counts = (on_time.withColumn("event_time", ntz_to_instant(F.col("time")))
-              .withWatermark("event_time", lag)
-              .groupBy("plate", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_fixes"))
-              .select("plate", instant_to_ntz(F.col("w.start")).alias("window_start"), "n_fixes"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+        _, on_time = split_late(cl.clean_fixes(batch, keep=("received_at",)), max_lag_seconds)
+        hour = F.col("time") - F.make_dt_interval(mins=F.minute("time"), secs=F.second("time"))
+        on_time.groupBy("plate", hour.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_fixes"), F.max("received_at").alias("last_received")) \
             .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    w = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint))
+    raw = read_fix_stream(spark, landing, files_per_batch=files_per_batch)
+    w = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
 
 
-def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+def read_hourly_counts(spark: SparkSession, table: str, *, closed_after: float | None = None) -> DataFrame:
+    """Fixes per plate and hour so far.
+
+    With ``closed_after``, the allowed lag in seconds, only hours that no
+    on-time fix can still reach: arrivals have passed their end by that lag.
+    """
     rows = spark.read.parquet(table)
-    latest = rows.groupBy("plate", "window_start").agg(
-        F.max_by("n_fixes", "batch_id").alias("n_fixes"))
-    return latest.select("plate", "window_start", F.col("n_fixes").cast("long"))
+    counts = rows.groupBy("plate", "window_start").agg(F.sum("n_fixes").cast("long").alias("n_fixes"))
+    if closed_after is None:
+        return counts
+    newest = rows.agg(F.max("last_received").alias("newest"))
+    open_for = seconds_between(F.col("window_start"), F.col("newest"))
+    return counts.crossJoin(F.broadcast(newest)).where(open_for > 3600 + closed_after).drop("newest")
 
 
 def summary_upserts(spark: SparkSession, landing: str, root: str, checkpoint: str, *,

@@ -5,11 +5,11 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from pathframe.classifier import SequenceClassifier
+from pathframe.classifier import SequenceClassifier, SequenceClassifierModel
 from pathframe.sources.fixes import union_fix_tables
 
 
-def test_fit_and_transform(spark):
+def test_fit_and_transform(spark, tmp_path):
     # Two made-up drivers half a degree of longitude apart.
     rng = np.random.default_rng(0)
     rows = []
@@ -25,7 +25,9 @@ def test_fit_and_transform(spark):
     est = SequenceClassifier(hidden=8, layers=1, epochs=40, learningRate=0.02, dropout=0.0, labels=[1, 2])
     model = est.fit(pts)
     assert model.loss_curve[-1][1] < model.loss_curve[0][1]
-    out = model.transform(pts)
+    model.save(str(tmp_path / "model"))
+    out = SequenceClassifierModel.load(str(tmp_path / "model")).transform(pts)
+    assert sorted(out.collect()) == sorted(model.transform(pts).collect())
     truth = out.join(pts.select("plate", "date", "run").distinct(), ["plate", "date", "run"])
     acc = truth.agg(F.avg((F.col("prediction") == F.col("plate")).cast("double"))).first()[0]
     assert acc > 0.9

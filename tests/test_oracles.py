@@ -21,6 +21,8 @@ CASES = [
     (fixes.busiest_taxis_per_day, fixes_sql.BUSIEST_TAXIS_PER_DAY_SQL),
     (fixes.time_of_day_features, fixes_sql.TIME_OF_DAY_FEATURES_SQL),
     (fixes.segment_status_runs, fixes_sql.SEGMENT_STATUS_RUNS_SQL),
+    (fixes.trajectory_gaps, fixes_sql.TRAJECTORY_GAPS_SQL),
+    (fixes.deduplicate_fixes, fixes_sql.DEDUPLICATE_FIXES_SQL),
     (fixes.order_points, fixes_sql.ORDER_POINTS_SQL),
     (fixes.stitched_trajectory_ids, fixes_sql.STITCHED_TRAJECTORY_IDS_SQL),
     (fixes.trajectory_labels, fixes_sql.TRAJECTORY_LABELS_SQL),

@@ -52,3 +52,26 @@ def test_ingest_and_summary_survive_restart(spark, tmp_path):
     assert r(got_s).exceptAll(r(want_s)).count() == 0 and r(want_s).exceptAll(r(got_s)).count() == 0
     # The late fix split day 1 (statuses 0 0 1 0 1 1 1 once it is in) into four runs.
     assert got_s.where(F.col("date") == dt.date(2016, 7, 1)).count() == 4
+
+
+def test_a_clock_in_the_future_hides_no_hour(spark, tmp_path):
+    # Fixes made up for the test: the second file's tracker is months ahead, the third is on time again.
+    def fix(plate, time, received):
+        return (plate, 114.0, 22.5, time, 1.0, "d/2016_07_01.csv", dt.datetime.fromisoformat(received))
+
+    landing, table, ck = (str(tmp_path / n) for n in ("landing", "counts", "ck"))
+    for rows in ([fix(1, "2016-07-01 08:10:00", "2016-07-01 08:10:05")],
+                 [fix(2, "2016-12-01 00:00:00", "2016-07-01 08:20:00")],
+                 [fix(1, "2016-07-01 08:30:00", "2016-07-01 08:30:05"),
+                  fix(1, "2016-07-01 11:59:59", "2016-07-01 12:00:00"),
+                  fix(1, "2016-07-01 08:40:00", "2016-07-01 11:00:00")]):  # the last one is late
+        spark.createDataFrame(rows, FIX_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        sf.hourly_counts(spark, landing, table, ck)
+
+    def hours(**options):
+        return sorted((r["plate"], str(r["window_start"]), r["n_fixes"])
+                      for r in sf.read_hourly_counts(spark, table, **options).collect())
+
+    first = (1, "2016-07-01 08:00:00", 2)
+    assert hours() == [first, (1, "2016-07-01 11:00:00", 1), (2, "2016-12-01 00:00:00", 1)]
+    assert hours(closed_after=7200) == [first]
