@@ -1,101 +1,163 @@
 """Score texts by the cross-entropy difference of two matched language models.
 
-A target and a background model count words and word pairs in the same table
-of hashed cells, with the same smoothing, so a text's loss under one less its
-loss under the other only tells which texts it resembles.
+A target and a background model count words and word pairs, with the same
+smoothing, so a text's loss under one less its loss under the other only tells
+which texts it resembles.
+
+The counts have no size limit.  Texts are scored in blocks of some megabytes.
+Each block counts its own words and pairs and sends every distinct one once to
+the range of hashes that adds it up over all blocks; totals return only for
+those that other blocks have too.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
 from .text_hashes import mix, text_groups, word_bounds, word_hashes
 
+BLOCK_BYTES = 16 << 20
+_U = np.uint64
+_SUMS = ["words", "target_words", "distinct"]
 
-def _cells(texts: pa.Array, bits: int):
-    """For groups of texts: words before each, and the cells of each word and of it with the word before."""
+
+def _blocks(batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Number the blocks of a task's texts, by their bytes."""
+    base, done = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = done + np.cumsum(size)
+        done = int(ends[-1]) if len(ends) else done
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), pa.array(base + (ends - size) // block_bytes)],
+                                         [*batch.schema.names, "bytes", "block"])
+
+
+def _grams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words of each text; each word, the word before it (0 for a text's first) and their pair.
+
+    The lowest bit tells words (1) from pairs (0).
+    """
+    sizes, words, previous = [np.zeros(0, np.int64)], [np.zeros(0, _U)], [np.zeros(0, _U)]
     for _, data, offsets in text_groups(texts):
         starts, ends, before = word_bounds(data, offsets)
-        words = word_hashes(data, starts, ends)
-        previous = np.concatenate((np.zeros(1, np.uint64), words[:-1])) if len(words) else words
-        previous[before[:-1][before[:-1] < before[1:]]] = 0  # a text's first word follows nothing
-        pairs = mix(previous * np.uint64(3) + words)
-        shift = np.uint64(64 - bits)
-        context = np.where(previous == 0, np.uint64(0), previous >> shift)
-        yield before, (words >> shift).astype(np.int64), context.astype(np.int64), (pairs >> shift).astype(np.int64)
-
-
-def _counts(batches, bits: int) -> Iterator[pa.RecordBatch]:
-    size = 1 << bits
-    found = np.zeros((4, size), np.int64)  # words and pairs of all texts, then of target texts
+        found = word_hashes(data, starts, ends) | _U(1)
+        last = np.concatenate((np.zeros(1, _U), found[:-1]))[:len(found)]
+        last[before[:-1][before[:-1] < before[1:]]] = 0
+        sizes.append(np.diff(before))
+        words.append(found)
+        previous.append(last)
+    words, previous = np.concatenate(words), np.concatenate(previous)
+    return np.concatenate(sizes), words, previous, mix(previous * _U(3) + words) & ~_U(1)
+
+
+def _counted(sizes, words, pairs, target) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and pairs in order, how often each occurs in all and in target texts, and where each is."""
+    grams, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+    chosen = np.tile(np.repeat(target, sizes), 2)
+    return grams, np.bincount(at, minlength=len(grams)), np.bincount(at[chosen], minlength=len(grams)), at
+
+
+def _lists(offsets, *values) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(v)) for v in values]
+
+
+def _block_counts(batches, bits: int) -> Iterator[pa.RecordBatch]:
+    """The counts of each block, a row for each range of hashes."""
+    def counts(block, held):
+        rows = pa.Table.from_batches(held)
+        sizes, words, _, pairs = _grams(rows["text"])
+        grams, n, in_target, _ = _counted(sizes, words, pairs, rows["target"].to_numpy())
+        edges = np.searchsorted(grams, np.arange(1 << bits, dtype=_U) << _U(64 - bits)) if bits else np.zeros(1, np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.repeat(pa.scalar(block, pa.int64()), 1 << bits), pa.array(np.arange(1 << bits)),
+             *_lists(np.append(edges, len(grams)), grams.view(np.int64), n, in_target)],
+            ["block", "range", "grams", "n", "in_target"])
+
+    last, held = None, []
     for batch in batches:
-        target, row = batch.column("target").to_numpy(zero_copy_only=False).astype(bool), 0
-        for before, words, _, pairs in _cells(batch.column("text"), bits):
-            n = len(before) - 1
-            chosen = np.repeat(target[row:row + n], np.diff(before))
-            row += n
-            for k, cells in enumerate((words, pairs, words[chosen], pairs[chosen])):
-                np.add.at(found[k], cells, 1)
-    for first in range(0, size, 1 << 16):
-        part = found[:, first:first + (1 << 16)]
-        at = np.flatnonzero(part.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(first + at), *(pa.array(x[at]) for x in part)],
-                                         ["cell", "words", "pairs", "target_words", "target_pairs"])
-
-
-def _losses(counts: np.ndarray, words, context, pairs, pair_share: float) -> np.ndarray:
+        blocks = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if a == b:
+                continue
+            if held and blocks[a] != last:
+                yield counts(last, held)
+                held = []
+            last = int(blocks[a])
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield counts(last, held)
+
+
+def _totals(rows: pa.Table) -> pa.Table:
+    """Add up one range over all blocks; each block gets the totals of what others have too, and the range's sums."""
+    lists = [rows[name].combine_chunks() for name in ("grams", "n", "in_target")]
+    grams, n, in_target = (x.flatten().to_numpy() for x in lists)
+    ends = np.cumsum(pc.list_value_length(lists[0]).to_numpy())
+    distinct, at, blocks = np.unique(grams.view(_U), return_inverse=True, return_counts=True)
+    total, target_total = (np.bincount(at, x, len(distinct)).astype(np.int64) for x in (n, in_target))
+    word = (distinct & _U(1)).astype(bool)
+    shared = blocks[at] > 1
+    offsets = np.concatenate(([0], np.cumsum(shared)))[np.concatenate(([0], ends))]
+    sums = [total[word].sum(), target_total[word].sum(), word.sum()]
+    return pa.table([rows["block"], *_lists(offsets, grams[shared], total[at[shared]], target_total[at[shared]]),
+                     *(pa.repeat(pa.scalar(int(x), pa.int64()), len(rows)) for x in sums)],
+                    ["block", "grams", "n", "in_target", *_SUMS])
+
+
+def _losses(n: np.ndarray, total: int, distinct: int, words, context, pairs, pair_share: float) -> np.ndarray:
     """Per word, minus the log of its smoothed probability after the word before it."""
-    single, double = counts
-    alone = 0.99 * single[words] / max(single.sum(dtype=np.float64), 1) + 0.01 / len(single)
-    after = double[pairs] / np.maximum(np.maximum(single[context], double[pairs]), 1)
+    alone = 0.99 * n[words] / max(total, 1) + 0.01 / max(distinct, 1)
+    after = n[pairs] / np.maximum(np.maximum(np.where(context < 0, 0, n[context]), n[pairs]), 1)
     return -np.log(pair_share * after + (1 - pair_share) * alone)
 
 
-def _scores(batches, table, bits: int, pair_share: float) -> Iterator[pa.RecordBatch]:
-    counts = table.value
-    for batch in batches:
-        sizes, scores = [], []
-        for before, *cells in _cells(batch.column("text"), bits):
-            less = _losses(counts[2:], *cells, pair_share) - _losses(counts[:2], *cells, pair_share)
-            sums = np.concatenate(([0.0], np.cumsum(less)))
-            n = np.diff(before)
-            sizes.append(n)
-            scores.append((sums[before[1:]] - sums[before[:-1]]) / np.maximum(n, 1))
-        n = np.concatenate([*sizes, np.zeros(0, np.int64)])
-        score = pa.array(np.concatenate([*scores, np.zeros(0)]), mask=n == 0)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(n), score], ["row", "n_words", "relevance"])
-
-
-def score_relevance(docs: DataFrame, target: Column, *, text: str = "text", most_bits: int = 20,
-                    pair_share: float = 0.7) -> DataFrame:
+def _scores(texts: pa.Table, counts: pa.Table, pair_share: float) -> pa.Table:
+    sizes, words, previous, pairs = _grams(texts["text"])
+    grams, n, in_target, at = _counted(sizes, words, pairs, texts["target"].to_numpy())
+    shared, all_n, all_target = (counts[name].combine_chunks().flatten().to_numpy() for name in ("grams", "n", "in_target"))
+    place = np.searchsorted(grams, shared.view(_U))
+    n[place], in_target[place] = all_n, all_target
+    total, target_total, distinct = (pc.sum(counts[name]).as_py() or 0 for name in _SUMS)
+    context = np.where(previous == 0, -1, np.concatenate(([-1], at[:len(words)]))[:len(words)])
+    where = at[:len(words)], context, at[len(words):]
+    less = _losses(in_target, target_total, distinct, *where, pair_share) - _losses(n, total, distinct, *where, pair_share)
+    sums = np.concatenate(([0.0], np.cumsum(less)))
+    ends = np.cumsum(sizes)
+    score = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
+    return pa.table([texts["row"], pa.array(sizes), pa.array(score, mask=sizes == 0)], ["row", "n_words", "relevance"])
+
+
+def score_relevance(docs: DataFrame, target: Column, *, text: str = "text", pair_share: float = 0.7,
+                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` without the text, with ``n_words`` and ``relevance``: mean loss per word under the target less the background model.
 
     ``target`` marks the rows whose texts make the target model; all texts make
-    the background.  Lower is closer to the target.  The tables have a cell for
-    every 64 bytes of text, at most ``2 ** most_bits`` (4 MB each), and count
-    every word of every text.  Texts that are null or have no words score
-    null.  Columns named as the new ones are replaced.
+    the background.  Lower is closer to the target.  Every word and word pair
+    of every text has its own count; ``block_bytes`` of text are scored at a
+    time and do not change the result.  Texts that are null or have no words
+    score null.  Columns named as the new ones are replaced.
     """
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    length = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(most_bits, max(12, math.ceil(math.log2(length / 64 + 1))))
-    found = rows.mapInArrow(
-        partial(_counts, bits=bits), "cell long, words long, pairs long, target_words long, target_pairs long"
-    ).groupBy("cell").agg(*[F.sum(n).alias(n) for n in ("words", "pairs", "target_words", "target_pairs")]).toArrow()
-    counts = np.zeros((4, 1 << bits), np.float32)
-    cells = found["cell"].to_numpy()
-    for k, name in enumerate(found.column_names[1:]):
-        counts[k, cells] = found[name].to_numpy()
-    table = docs.sparkSession.sparkContext.broadcast(counts)
     kept = [c for c in docs.columns if c not in ("n_words", "relevance")]
-    packed = docs.select(F.struct(*[F.col(c) for c in kept if c != text] or [F.lit(0)]).alias("row"), F.col(text).alias("text"))
-    return packed.mapInArrow(partial(_scores, table=table, bits=bits, pair_share=pair_share),
-                             f"row {packed.schema['row'].dataType.simpleString()}, n_words long, relevance double"
-                             ).select("row.*", "n_words", "relevance")
+    packed = docs.select(F.struct(*[F.col(c) for c in kept if c != text] or [F.lit(0)]).alias("row"),
+                         F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
+    row = f"row {packed.schema['row'].dataType.simpleString()}"
+    texts = stored(packed.mapInArrow(partial(_blocks, block_bytes=block_bytes),
+                                     f"{row}, text string, target boolean, bytes long, block long"), "relevance-texts")
+    size = texts.agg(F.sum("bytes")).first()[0] or 0
+    lists = "grams array<long>, n array<long>, in_target array<long>"
+    counts = texts.select("block", "text", "target").mapInArrow(
+        partial(_block_counts, bits=(size // block_bytes).bit_length()), f"block long, range long, {lists}")
+    totals = counts.groupBy("range").applyInArrow(
+        _totals, f"block long, {lists}, " + ", ".join(f"{name} long" for name in _SUMS))
+    return texts.select("block", "row", "text", "target").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        partial(_scores, pair_share=pair_share), f"{row}, n_words long, relevance double").select("row.*", "n_words", "relevance")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 from pathframe.llm import tokens
@@ -36,6 +39,32 @@ def test_relevance_separates_kinds_of_text(spark):
     assert score_relevance(df.limit(0), df.good).count() == 0
 
 
+def test_every_word_and_pair_has_its_own_count(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(40_000 * rng.random() ** 3)}" for _ in range(rng.randrange(1, 120))) for _ in range(1_000)]
+    rows = [(i, x, i % 3 == 0) for i, x in enumerate(texts)]
+    models = []
+    for chosen in ([x for _, x, good in rows if good], texts):
+        words, pairs = Counter(), Counter()
+        for x in chosen:
+            words.update(x.split())
+            pairs.update(pairwise([None, *x.split()]))
+        models.append((words, pairs, words.total()))
+    distinct = len(models[1][0])
+
+    def loss(model, before, word):
+        words, pairs, total = model
+        after = pairs[before, word] / max(words[before], pairs[before, word], 1)
+        return -math.log(0.7 * after + 0.3 * (0.99 * words[word] / total + 0.01 / distinct))
+
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    for block_bytes in (1 << 24, 20_000):
+        got = {r.doc_id: r.relevance for r in score_relevance(df, df.good, block_bytes=block_bytes).collect()}
+        for i, x, _ in rows:
+            steps = list(pairwise([None, *x.split()]))
+            assert abs(got[i] - sum(loss(models[0], *s) - loss(models[1], *s) for s in steps) / len(steps)) < 1e-9
+
+
 def test_repeated_rows_stay_once(spark):
     text = "the same six words once more"
     rows = [(3, text, "k"), (3, text, "k"), (5, text, "k"), (None, "other text", "k"), (None, None, "k"), (7, None, "k")]
