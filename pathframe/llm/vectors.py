@@ -2,8 +2,9 @@
 
 Each pass gives every vector a code of concatenated random one-bit hashes and
 sorts by it, so that vectors at a small angle mostly stand near each other.
-Only neighbours within a window are compared, by exact cosine, and the pairs
-found in all passes are united.
+Neighbours within a window are compared by exact cosine, which joins vectors
+to groups.  Links are then counted by comparing every two vectors of a group,
+in tiles, so a group may be much larger than the window.
 """
 
 from __future__ import annotations
@@ -41,24 +42,82 @@ def _coded(batches, passes: int, seed: int):
             ["id", "kind", "pass", "code", "vector"])
 
 
-def _similar(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    found = np.stack(block["vector"].to_numpy()).astype(np.float64)
+def _directions(vectors: pd.Series) -> np.ndarray:
+    found = np.stack(vectors.to_numpy()).astype(np.float64)
     found /= np.abs(found).max(1, keepdims=True)
-    found /= np.sqrt((found * found).sum(1, keepdims=True))
-    a, b = np.nonzero(np.triu(found @ found.T >= threshold, 1))
-    ids = block["id"].to_numpy()
-    return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+    return found / np.sqrt((found * found).sum(1, keepdims=True))
+
+
+def _joined(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Ties each vector of a block to one of those it can reach over links."""
+    found, ids = _directions(block["vector"]), block["id"].to_numpy()
+    near = found @ found.T >= threshold
+    np.fill_diagonal(near, False)
+    first = np.arange(len(ids))
+    left = near.any(1)
+    while left.any():
+        start = int(left.argmax())
+        reached = new = near[start] | (first == start)
+        while new.any():
+            new = near[new].any(0) & ~reached
+            reached = reached | new
+        first[reached] = start
+        left &= ~reached
+    tied = first != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[first[tied]], "b": ids[tied]})
+
+
+def _tile_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """How many rows each vector is linked with, of those that its group has in this tile."""
+    ids, others = [], []
+    for _, group in tile.groupby("root", sort=False):
+        found, n, part = _directions(group["vector"]), group["n"].to_numpy(), group["part"].to_numpy()
+        one = part == group["i"].iloc[0]
+        a, b = np.flatnonzero(one), np.flatnonzero(~one)
+        same = group["i"].iloc[0] == group["j"].iloc[0]
+        b = a if same else b
+        linked = np.zeros(len(group), np.int64)
+        for k in range(0, len(a), 512):
+            rows = a[k:k + 512]
+            near = found[rows] @ found[b].T >= threshold
+            if same:
+                near[np.arange(len(rows)), np.arange(k, k + len(rows))] = False
+            else:
+                linked[b] += n[rows] @ near
+            linked[rows] += near @ n[b]
+        ids.append(group["id"].to_numpy())
+        others.append(linked)
+    return pd.DataFrame({"a": np.concatenate(ids), "others": np.concatenate(others)})
+
+
+def _count_links(member: DataFrame, threshold: float, tile: int) -> DataFrame:
+    """(a, others) for the vectors of each group: tiles of two parts of a large group, or of several small groups."""
+    c = F.col
+    sizes = member.groupBy("root").agg(F.count("root").alias("size")).where("size > 1")
+    bins = member.count() // tile + 1
+    parts = member.join(sizes, "root").withColumn("parts", F.ceil(c("size") / tile)).withColumns({
+        "part": F.pmod(F.xxhash64("id"), "parts"),
+        "bin": F.when(c("parts") > 1, c("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(bins)))})
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), c("parts") - 1), lambda k: F.struct(
+        F.least("part", k).alias("i"), F.greatest("part", k).alias("j")))
+    tiles = parts.withColumn("pair", F.explode(pairs)).select(
+        "bin", (c("parts") > 1).alias("large"), "pair.i", "pair.j", "root", "part", "id", "n", "vector")
+    return tiles.groupBy("bin", "large", "i", "j").applyInPandas(
+        partial(_tile_links, threshold=threshold), "a long, others long").groupBy("a").agg(F.sum("others").alias("others"))
 
 
 def near_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
-                 threshold: float = 0.98, passes: int = 16, window: int = 128, seed: int = 0) -> DataFrame:
+                 threshold: float = 0.98, passes: int = 16, window: int = 128, tile: int = 4096,
+                 seed: int = 0) -> DataFrame:
     """Link vectors of one label whose cosine, in double precision, is at least ``threshold``.
 
     Returns for each row ``vec_id``, ``n_links`` (rows linked with it),
     ``component_id`` (the smallest id reachable) and ``kept``.  Equal vectors
     are compared as one and linked with each other.  Vectors that are null,
     empty, zero or hold null or non-finite values, and those without a label,
-    link with nothing.  A pair is found if any pass puts it within ``window`` places.
+    link with nothing.  Two groups are joined if any pass puts a link between them
+    within ``window`` places; within a group every link counts.  Up to about
+    twice ``tile`` vectors are compared by one task at a time.
     """
     c = F.col
     usable = c(label).isNotNull() & F.exists(vector, lambda x: x != 0) & F.forall(
@@ -78,14 +137,10 @@ def near_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "e
     also_next = c("place") % (2 * window) >= window
     blocks = coded.select("list", "id", "vector", F.explode(
         F.when(also_next, F.array(block, block + 1)).otherwise(F.array(block))).alias("block"))
-    links = stored(blocks.groupBy("list", "block").applyInPandas(
-        partial(_similar, threshold=threshold), "a long, b long").distinct(), "vector-links")
-
-    both = links.union(links.select("b", "a"))
-    sizes = classes.select(c("id").alias("b"), "n")
-    linked = both.join(sizes, "b").groupBy("a").agg(F.sum("n").alias("others"))
-    member = classes.join(connected_components(links), c("id") == c("node"), "left").select(
-        "id", "first_id", "n", F.coalesce("root", "id").alias("root"))
+    links = blocks.groupBy("list", "block").applyInPandas(partial(_joined, threshold=threshold), "a long, b long")
+    member = stored(classes.join(connected_components(links), c("id") == c("node"), "left").select(
+        "id", "first_id", "n", "vector", F.coalesce("root", "id").alias("root")), "vector-groups")
+    linked = _count_links(member, threshold, tile)
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = member.join(smallest, "root").join(linked, c("id") == c("a"), "left").select(
         "id", "component_id", (c("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
