@@ -7,7 +7,9 @@ has a smaller position before or after it.
 
 The suffix order is built in parts.  Every ``length``-byte string is sent to
 the part named by its smallest ``GRAM``-byte hash, so equal strings meet, and
-only parts with more than one source are sorted.
+only parts with more than one source are sorted.  A large part is sorted in
+pieces, and the first copy of each string in a piece is then compared with
+those of the other pieces.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
 from .text_hashes import mix, power_tables
 
 GRAM = 32
+PIECE_ROWS = 4096
 _PART_BYTES = 8 << 20
 _U = np.uint64
 
@@ -52,22 +55,32 @@ def _part_keys(batches, length: int) -> Iterator[pa.RecordBatch]:
 
 
 def _part_texts(batches, length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of those runs whose part has other sources."""
+    """The bytes of those runs whose part has other sources; ``whole`` names the part if it is sorted in pieces."""
     for batch in batches:
         for row in range(batch.num_rows):
             text = batch.column("text")[row].as_buffer()
             keys, first, last = _parts(np.frombuffer(text, np.uint8), length)
             shared = np.flatnonzero(np.isin(keys, batch.column("parts")[row].values.to_numpy()))
             data = memoryview(text)
+            part, split = keys[shared], np.zeros(len(shared), bool)
+            text_hash = _U(batch.column("text_hash")[row].as_py() % (1 << 64))
+            for large in batch.column("large")[row].as_py():
+                at = keys[shared] == large["part"]
+                piece = mix(text_hash + first[shared[at]].astype(_U)) % _U(large["pieces"])
+                part[at] = mix(part[at].view(_U) + piece + _U(1)).view(np.int64)
+                split |= at
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[shared]), pa.repeat(batch.column("text_hash")[row], len(shared)),
+                [pa.array(part), pa.array(keys[shared], mask=~split), pa.repeat(batch.column("text_hash")[row], len(shared)),
                  pa.repeat(batch.column("owner")[row], len(shared)), pa.array(first[shared]),
                  pa.array([bytes(data[first[i]:last[i] + length]) for i in shared], pa.binary())],
-                ["part", "text_hash", "owner", "first", "bytes"])
+                ["part", "whole", "text_hash", "owner", "first", "bytes"])
 
 
 def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Runs of starts whose strings have an earlier one beside them in suffix order."""
+    """Runs of starts whose strings have an earlier one beside them in suffix order.
+
+    Of parts sorted in pieces, also the first copy of each string, with ``whole``.
+    """
     rows = rows.sort_by([("owner", "ascending"), ("text_hash", "ascending"), ("first", "ascending")])
     texts = [x.as_buffer() for x in rows["bytes"].combine_chunks()]
     counts = np.array([len(x) - length + 1 for x in texts])
@@ -86,10 +99,19 @@ def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
     edge = repeated & ~np.concatenate(([False], repeated[:-1] & (row[1:] == row[:-1])))
     stop = repeated & ~np.concatenate((repeated[1:] & (row[1:] == row[:-1]), [False]))
     a, b = np.flatnonzero(edge), np.flatnonzero(stop)
-    offset = rows["first"].to_numpy()
+    copy = np.flatnonzero(~repeated & rows["whole"].is_valid().to_numpy()[row])
+    string = np.zeros(len(copy), _U)
+    for w in words:
+        string = mix(string * _U(3) + w[copy])
+    a, b = np.concatenate((a, copy)), np.concatenate((b, copy))
+    offset, at = rows["first"].to_numpy(), pa.array(row[a])
+    first_copy = np.arange(len(a)) >= len(a) - len(copy)
     return pa.RecordBatch.from_arrays(
-        [rows["text_hash"].combine_chunks().take(pa.array(row[a])), pa.array(offset[row[a]] + within[a]),
-         pa.array(offset[row[b]] + within[b] + length)], ["text_hash", "begin", "end"])
+        [rows["text_hash"].combine_chunks().take(at), pa.array(offset[row[a]] + within[a]),
+         pa.array(offset[row[b]] + within[b] + length), rows["owner"].combine_chunks().take(at),
+         pa.array(rows["whole"].fill_null(0).to_numpy()[row[a]], mask=~first_copy),
+         pa.array(np.concatenate((np.zeros(len(a) - len(copy), _U), string)).view(np.int64))],
+        ["text_hash", "begin", "end", "owner", "whole", "string"])
 
 
 def _sorted_parts(batches, length: int) -> Iterator[pa.RecordBatch]:
@@ -133,14 +155,16 @@ def _cut(batches, length: int) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100,
+                    piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier is a smaller id, or an earlier byte of the same text; a null id
     comes last.  Returns per row ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept`` (bytes,
     which may begin or end within a character).  A null text is empty.  Rows
-    equal in id and text get equal results.
+    equal in id and text get equal results.  ``piece_rows`` is about how many
+    places that share a gram are sorted together; it does not change the result.
     """
     c = F.col
     rows = docs.select(c(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
@@ -150,12 +174,20 @@ def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         "text_hash", "owner", "text")
     keys = stored(first.select("text_hash", "text").mapInArrow(
         partial(_part_keys, length=length), "part long, text_hash long"), "part-keys")
-    shared = keys.groupBy("part").agg(F.count("part").alias("n")).where("n > 1").select("part")
-    wanted = keys.join(shared, "part", "leftsemi").groupBy("text_hash").agg(F.collect_set("part").alias("parts"))
+    shared = keys.groupBy("part").agg(F.count("part").alias("n")).where("n > 1")
+    pieces = F.ceil(c("n") / piece_rows)
+    wanted = keys.join(shared, "part").groupBy("text_hash").agg(
+        F.collect_set("part").alias("parts"),
+        F.collect_set(F.when(pieces > 1, F.struct("part", pieces.alias("pieces")))).alias("large"))
     parts = first.join(wanted, "text_hash").mapInArrow(
-        partial(_part_texts, length=length), "part long, text_hash long, owner long, first long, bytes binary")
-    spans = parts.repartition("part").sortWithinPartitions("part").mapInArrow(
-        partial(_sorted_parts, length=length), "text_hash long, begin long, end long")
+        partial(_part_texts, length=length), "part long, whole long, text_hash long, owner long, first long, bytes binary")
+    marked = stored(parts.repartition("part").sortWithinPartitions("part").mapInArrow(
+        partial(_sorted_parts, length=length),
+        "text_hash long, begin long, end long, owner long, whole long, string long"), "repeated-strings")
+    place = F.struct("owner", "text_hash", "begin")
+    across = marked.where("whole is not null").withColumn(
+        "earliest", F.min(place).over(Window.partitionBy("whole", "string"))).where(place != c("earliest"))
+    spans = marked.where("whole is null").union(across.drop("earliest"))
     spans = spans.groupBy("text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     found = stored(owners.join(spans, "text_hash", "left"), "repeated-spans")
     id_type = rows.schema["doc_id"].dataType.simpleString()

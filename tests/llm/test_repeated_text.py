@@ -6,6 +6,9 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
+from pathframe.llm import repeated_text
 from pathframe.llm.repeated_text import without_repeats
 
 
@@ -37,5 +40,24 @@ def test_removed_bytes_equal_a_search(spark):
     assert got == by_search(rows) and sum(r[1] for r in got.values()) > 10_000
 
 
+def test_a_passage_in_many_texts_is_sorted_in_pieces(spark):
+    rng = random.Random(3)
+    plain = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = plain(180)
+    rows = [(k, plain(rng.randrange(90)) + passage + plain(rng.randrange(90))) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+           for r in without_repeats(docs, piece_rows=20).collect()}
+    assert got == by_search(rows)
+    text = pa.array([x for _, x in rows])
+    keys = repeated_text._parts(repeated_text.np.frombuffer(passage.encode(), "uint8"), 100)[0]
+    large = [[{"part": int(k), "pieces": 15} for k in keys]] * len(rows)
+    batch = pa.RecordBatch.from_arrays(
+        [text, pa.array(range(300)), pa.array(range(300)), pa.array([keys.tolist()] * 300), pa.array(large)],
+        ["text", "text_hash", "owner", "parts", "large"])
+    sizes = pa.Table.from_batches(repeated_text._part_texts([batch], 100))["part"].value_counts().field("counts")
+    assert max(sizes.to_pylist()) < 60
+
+
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
