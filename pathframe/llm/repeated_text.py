@@ -1,11 +1,9 @@
 """Remove long passages that already occurred earlier, keeping their first occurrence.
 
-Positions from which ``length`` bytes repeat are found by longest previous
-factors: in suffix order, suffixes that share their first ``length`` bytes
-stand together, and one of them repeats an earlier passage exactly if the run
-has a smaller position before or after it.
+All strings of ``length`` bytes are sorted, equal ones by their position, so
+each of them but the first repeats an earlier passage.
 
-The suffix order is built in parts.  Every ``length``-byte string is sent to
+The order is built in parts.  Every ``length``-byte string is sent to
 the part named by its smallest ``GRAM``-byte hash, so equal strings meet, and
 only parts with more than one source are sorted.  A large part is sorted in
 pieces, and the first copy of each string in a piece is then compared with
@@ -77,7 +75,7 @@ def _part_texts(batches, length: int) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Runs of starts whose strings have an earlier one beside them in suffix order.
+    """Runs of starts whose strings equal an earlier one.
 
     Of parts sorted in pieces, also the first copy of each string, with ``whole``.
     """
