@@ -33,6 +33,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     scores: np.ndarray  # CELLS x languages, log probability
     allowed: np.ndarray  # scripts x languages
+    learned: np.ndarray  # scripts that some language uses
 
 
 def _word_cells(texts: pa.Array):
@@ -81,8 +82,9 @@ def fit_languages(docs: DataFrame, *, text: str = "text", lang: str = "lang", te
     cells, scripts = table[:CELLS], table[CELLS:]
     scores = np.log((cells + 0.1) / (cells.sum(0) + 0.1 * CELLS)).astype(np.float32)
     allowed = scripts >= 0.001 * np.maximum(scripts.sum(0), 1)
-    allowed[~allowed.any(1)] = True
-    return LanguageModel(languages, scores, allowed)
+    learned = allowed.any(1)
+    allowed[~learned] = True
+    return LanguageModel(languages, scores, allowed, learned)
 
 
 def best_labels(scores: np.ndarray, before: np.ndarray, penalty: float) -> np.ndarray:
@@ -113,15 +115,16 @@ def best_labels(scores: np.ndarray, before: np.ndarray, penalty: float) -> np.nd
     return labels
 
 
-def _label_rows(batches, model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
+def _label_rows(batches, model: LanguageModel, penalty: float, only_learned: bool) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, "und"], object)
     languages = len(model.languages)
     for batch in batches:
-        out, scores, before, row = [], [], [np.zeros(1, np.int64)], 0
+        out, scores, strange, before, row = [], [], [], [np.zeros(1, np.int64)], 0
         groups = list(batch.schema.names)
         for counts, cells, scripts in _word_cells(batch.column("text")):
             word = model.scores[cells].sum(1) + np.where(model.allowed[scripts], 0, -50).astype(np.float32)
             scores.append(word)
+            strange.append(~model.learned[scripts])
             before.append(counts[1:] + before[-1][-1])
             row += len(counts) - 1
             if before[-1][-1] < _GROUP_WORDS and row < batch.num_rows:
@@ -135,13 +138,15 @@ def _label_rows(batches, model: LanguageModel, penalty: float) -> Iterator[pa.Re
             edge = np.flatnonzero(np.concatenate(([True], (np.diff(labels) != 0) | (np.diff(owner) != 0)))[:len(labels)])
             spans = np.searchsorted(edge, stops).astype(np.int32)
             lang = np.where((sizes > 0) & (languages > 0), share.argmax(1), languages)
+            if only_learned:
+                lang[2 * np.bincount(owner, np.concatenate(strange), len(sizes)) > sizes] = languages
             out.append(pa.table({
                 "lang_pred": pa.array(names[lang], pa.string()),
                 "score": np.where(lang < languages, share.max(1) / np.maximum(sizes, 1), 0.0),
                 "span_langs": pa.ListArray.from_arrays(pa.array(spans), pa.array(names[labels[edge]], pa.string())),
                 "span_words": pa.ListArray.from_arrays(pa.array(spans), pa.array(np.diff(np.append(edge, len(labels))))),
             }))
-            scores, before = [], [np.zeros(1, np.int64)]
+            scores, strange, before = [], [], [np.zeros(1, np.int64)]
         if out:
             found = pa.concat_tables(out).combine_chunks()
             kept = [n for n in groups if n != "text"]
@@ -150,27 +155,30 @@ def _label_rows(batches, model: LanguageModel, penalty: float) -> Iterator[pa.Re
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, *keep: Column, text: str = "text",
-                    penalty: float = 12.0) -> DataFrame:
+                    penalty: float = 12.0, only_learned: bool = False) -> DataFrame:
     """The language of each text: columns ``keep``, ``lang_pred``, ``score``, ``span_langs`` and ``span_words``.
 
     ``lang_pred`` is the language of most words and ``score`` their share; the
     spans are the runs of words of one language.  A null text, one without
-    letters, and every text if the model knows no language, is ``und`` with score 0.
+    letters, and every text if the model knows no language, is ``und`` with score 0.  With
+    ``only_learned``, so is a text most of whose words are in a script that no
+    language of the model uses.
     """
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     rows = docs.select(*keep, lettered.alias("text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text").schema)
-    return rows.mapInArrow(partial(_label_rows, model=model, penalty=penalty),
+    return rows.mapInArrow(partial(_label_rows, model=model, penalty=penalty, only_learned=only_learned),
                            f"{kept}, lang_pred string, score double, span_langs array<string>, span_words array<long>")
 
 
 def with_known_language(docs: DataFrame, *, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` whose text has a language that the labelled rows among them teach; columns stay as they are.
+    """``docs`` whose text is mostly in scripts of the languages that the labelled rows among them teach.
 
-    Without any labelled row, all texts that have letters stay.
+    Columns stay as they are.  A text in another language of such a script
+    stays too: it counts as the learned language that it is most like.  Without any labelled row, all texts that have letters stay.
     """
     model = fit_languages(docs, text=text, lang=lang)
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    found = label_languages(docs, model, F.struct(*docs.columns).alias("row"), text=text)
+    found = label_languages(docs, model, F.struct(*docs.columns).alias("row"), text=text, only_learned=True)
     return found.where("lang_pred != 'und'").select("row.*")
