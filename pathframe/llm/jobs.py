@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_path
-from . import archives, decontamination, languages, mixing, relevance, repeated_text, sharding, tokens, vectors
+from . import (archives, decontamination, languages, mixing, packing, relevance, repeated_text, sharding, tokens,
+               vectors)
 from .near_duplicates import near_duplicates
 
 
@@ -105,3 +106,10 @@ def quality_relevance(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more of an earlier place, and a digest of the rest."""
     return repeated_text.without_repeats(read(spark, tables, "documents")).drop("kept")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut all documents into training sequences of 1 to 2048 tokens, powers of two, and list them with a checksum."""
+    pieces = packing.cut_documents(read(spark, tables, "documents"), marks={"<|endoftext|>": 50256})
+    return packing.bucket_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", F.col("sequence_id").cast("long"), "offset")
