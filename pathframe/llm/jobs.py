@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_path
-from . import (archives, decontamination, languages, mixing, packing, relevance, repeated_text, sharding, tokens,
-               vectors)
+from . import (archives, decontamination, languages, mixing, packing, prefix_trie, relevance, repeated_text, sharding,
+               tokens, vectors)
 from .near_duplicates import near_duplicates
 
 
@@ -113,3 +118,49 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = packing.cut_documents(read(spark, tables, "documents"), marks={"<|endoftext|>": 50256})
     return packing.bucket_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", F.col("sequence_id").cast("long"), "offset")
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Which first turns conversations share, what a cache of them saves, and a digest of the ids that end at each node."""
+    c = F.col
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    digests = id_digests(trie.members.select(c("ending.e1").alias("e1"), c("ending.e2").alias("e2"), "conv_id"))
+    nodes = trie.nodes.withColumns({"e1": c("ending.e1"), "e2": c("ending.e2")})
+    return nodes.join(digests, ["e1", "e2"], "left").select(
+        "conv_id", c("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        c("saved_words").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def id_digests(members: DataFrame, block: int = 4096) -> DataFrame:
+    """(e1, e2, digest): SHA-256 of each group's ids (``conv_id``, whole numbers) in order, joined by commas.
+
+    Ids are joined block by block on all tasks; the digest then runs over the
+    blocks in order, so no group is held in memory.
+    """
+    listed = F.array_join(F.array_sort(F.collect_list("conv_id")), ",").alias("ids")
+    blocks = members.groupBy("e1", "e2", F.floor(F.col("conv_id") / block).alias("block")).agg(listed)
+
+    def digest(batches) -> Iterator[pa.RecordBatch]:
+        key, running = None, None
+        for batch in batches:
+            e1, e2, ids = (batch.column(k).to_pylist() for k in ("e1", "e2", "ids"))
+            done = []
+            for found, rows in groupby(zip(e1, e2, ids), key=lambda r: r[:2]):
+                if found != key:
+                    done += [(*key, running.hexdigest())] if key else []
+                    key, running = found, hashlib.sha256()
+                    running.update(next(rows)[2].encode())
+                for row in rows:
+                    running.update(f",{row[2]}".encode())
+            yield _digest_rows(done)
+        if key:
+            yield _digest_rows([(*key, running.hexdigest())])
+
+    return blocks.repartition("e1", "e2").sortWithinPartitions("e1", "e2", "block").select("e1", "e2", "ids").mapInArrow(
+        digest, "e1 long, e2 long, digest string")
+
+
+def _digest_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[], [], []]
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                                       pa.array(columns[2], pa.string())], ["e1", "e2", "digest"])
