@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_path
-from . import (archives, decontamination, languages, mixing, packing, prefix_trie, relevance, repeated_text, sharding,
+from . import (alignment, archives, decontamination, languages, mixing, packing, prefix_trie, relevance, repeated_text, sharding,
                tokens, vectors)
 from .near_duplicates import near_duplicates
 
@@ -164,3 +164,9 @@ def _digest_rows(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[], [], []]
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                        pa.array(columns[2], pa.string())], ["e1", "e2", "digest"])
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Align two vocabularies on all documents: groups, links, and how common each document's links are."""
+    blocks = alignment.alignment_blocks(read(spark, tables, "documents"))
+    return alignment.document_links(blocks, alignment.pair_links(blocks))
