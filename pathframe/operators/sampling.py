@@ -33,6 +33,17 @@ def split_of(seed: int = 42, cols=TRAJECTORY_KEY, test_percent: int = 20) -> Col
     return F.when(bucket_of(seed, cols) < test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
+def epoch_order(seed: int, epoch: Column, key=TRAJECTORY_KEY, slices: int = 64) -> tuple[Column, Column]:
+    """(slice, order): sorted by both and the key, rows stand in a random order of their own for each epoch."""
+    order = F.xxhash64(F.lit(int(seed)), epoch, *[F.col(k) for k in key])
+    return F.pmod(order, F.lit(slices)), order
+
+
+def shard_of(seed: int, shards: int, key=TRAJECTORY_KEY) -> Column:
+    """The shard of a row, the same in every epoch."""
+    return F.pmod(F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key]), F.lit(shards)).cast("int")
+
+
 def assign_batches(keys: DataFrame, *, key=TRAJECTORY_KEY, shards: int = 4,
                    batch_size: int = 32, epoch: int = 0, seed: int = 42,
                    sub_buckets: int = 64) -> DataFrame:
@@ -48,11 +59,8 @@ def assign_batches(keys: DataFrame, *, key=TRAJECTORY_KEY, shards: int = 4,
     """
     key = list(key)
     c = F.col
-    x = keys.select(*key).withColumns({
-        "shard": F.pmod(F.xxhash64(F.lit(int(seed)), *[c(k) for k in key]), F.lit(shards)).cast("int"),
-        "__order": F.xxhash64(F.lit(int(seed)), F.lit(int(epoch)), *[c(k) for k in key]),
-    })
-    x = x.withColumn("__slice", F.pmod(c("__order"), F.lit(sub_buckets)))
+    part, order = epoch_order(seed, F.lit(int(epoch)), key, sub_buckets)
+    x = keys.select(*key).withColumns({"shard": shard_of(seed, shards, key), "__order": order, "__slice": part})
     w = Window.partitionBy("shard", "__slice").orderBy("__order", *key)
     x = x.withColumn("__pos", F.row_number().over(w) - 1)
     sizes = x.groupBy("shard", "__slice").agg(F.count(F.lit(1)).alias("__n"))
