@@ -439,6 +439,19 @@ def test_split_points(spark: SparkSession, tables: str, seed: int = 42) -> DataF
     return pts.select(*POINT_KEY, "distance", "speed", "total_distance", "average_speed")
 
 
+def listed_trajectory_points(fixes: DataFrame, listed: DataFrame) -> DataFrame:
+    """All points of the trajectories whose keys (plate, date, run) are in ``listed``, numbered as in ``order_points``.
+
+    ``fixes`` are clean points.  Runs can only be numbered over whole days, so
+    the days of the listed taxis are picked out first, before anything is
+    shuffled if the list is small, and the runs afterwards.  A key listed
+    twice gives its points once, an unknown one none.
+    """
+    days = fixes.join(listed.select(*DAY_KEY).distinct(), list(DAY_KEY), "left_semi")
+    points = tj.point_steps(tj.steps(days)).join(listed.select(*TRAJECTORY_KEY), list(TRAJECTORY_KEY), "left_semi")
+    return points.select(*POINT_KEY, "time", "longitude", "latitude", "status")
+
+
 def training_keys(spark: SparkSession, tables: str, labels=LABELLED_PLATES, seed: int = 42) -> DataFrame:
     s = tj.summary(step_table(spark, tables))
     return s.where(F.col("plate").isin(*labels) & (split_of(seed) == "train")).select(*TRAJECTORY_KEY)

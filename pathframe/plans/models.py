@@ -14,7 +14,7 @@ from ..operators.sequences import assemble
 from ..session import job_path, materialize
 from ..sources.models import (StoredModel, load_model, read_model_table, save_model_table,
                               validate_models)
-from .fixes import unscaled_points
+from .fixes import clean_points, listed_trajectory_points, unscaled_points
 
 
 def model_params(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,6 +76,21 @@ def confusion_matrix(spark: SparkSession, tables: str, model_id: str = "gru_smal
     return s.groupBy(F.col("plate").alias("label"), "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
+def misclassified_trajectory_points(spark: SparkSession, tables: str, model_id: str = "gru_small_v2",
+                                    out: str | None = None) -> DataFrame:
+    """All points of the held-out trajectories whose driver the model gets wrong, with the driver it names.
+
+    The list of these trajectories is written under ``out``.
+    """
+    scored = scored_trajectories(spark, tables, model_id, known_only=True, test_only=True)
+    wrong = scored.where("prediction != plate").select(*TRAJECTORY_KEY, F.col("prediction").cast("long").alias("prediction"))
+    out = out or job_path(spark, "misclassified_trajectories")
+    wrong.write.mode("overwrite").parquet(out)
+    listed = spark.read.schema(wrong.schema).parquet(out)
+    return listed_trajectory_points(clean_points(spark, tables), listed).join(listed, list(TRAJECTORY_KEY)).select(
+        *TRAJECTORY_KEY, "step", "time", "longitude", "latitude", "status", "prediction")
+
+
 def cross_entropy(logits, target_index):
     """ln(sum(exp(logits))) - logits[target], computed stably."""
     mx = F.array_max(logits)

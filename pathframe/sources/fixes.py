@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import job_path
+
 # Columns of a daily fix file, as the trackers write them.  Status is read
 # as a double because the files hold 1.0 / 0.0; time stays text so that bad
 # values can be counted instead of failing the read.
@@ -55,26 +57,57 @@ def parse_fix_files(files: DataFrame, content: str = "content") -> DataFrame:
     x = x.select(*kept, fields(F.get("__records", F.lit(0))).alias("__names"),
                  F.posexplode_outer("__records").alias("__at", "__record"))
     x = x.where((c("__at") > 0) & c("__record").rlike(r"\S")).withColumn("__values", fields(c("__record")))
-    value = lambda name: F.btrim(F.get("__values", F.array_position("__names", name).cast("int") - 1), F.lit(" \t"))
+    return x.select(*kept, *_typed(lambda name: F.get("__values", F.array_position("__names", name).cast("int") - 1)))
+
+
+def _typed(text) -> list[Column]:
+    """The five fix columns from their text, which ``text`` gives for a column name."""
+    value = lambda name: F.btrim(text(name), F.lit(" \t"))
     number = lambda name: F.when(value(name).rlike(_NUMBER), value(name).try_cast("double"))
     whole = F.when(number("plate") == F.floor(number("plate")), value("plate").try_cast("decimal(38,6)").try_cast("long"))
-    return x.select(*kept, whole.alias("plate"), number("longitude").alias("longitude"),
-                    number("latitude").alias("latitude"), F.nullif(value("time"), F.lit("")).alias("time"),
-                    number("status").alias("status"))
+    return [whole.alias("plate"), number("longitude").alias("longitude"), number("latitude").alias("latitude"),
+            F.nullif(value("time"), F.lit("")).alias("time"), number("status").alias("status")]
+
+
+#: How fix files are written: quoted parts double their quotes, and blanks around a value don't count.
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
 
 def read_fix_files(spark: SparkSession, folder: str, *, recursive: bool = True) -> DataFrame:
-    """Every ``*.csv`` file under ``folder``, as raw fixes; see :func:`parse_fix_files`.
+    """Every ``*.csv`` file under ``folder`` as raw fixes, whatever the order of its columns.
 
-    Other files in the folder (notes, partial uploads, backups) are ignored.
-    ``file_name`` is the file's path relative to ``folder``.
+    Spark's CSV reader splits large files among tasks; only a file in which a
+    quoted value spans lines is read by a single one.  Values count as in
+    :func:`parse_fix_files`.  Each file is read twice, the first time for the
+    line that names its columns.  Other files in the folder (notes, partial
+    uploads, backups) are ignored.  ``file_name`` is the path relative to ``folder``.
     """
+    c = F.col
+    found = {"pathGlobFilter": "*" + DATA_FILE_SUFFIX, "recursiveFileLookup": str(recursive).lower()}
+    path = c("_metadata.file_path").alias("path")
+    lines = spark.read.options(**found).text(folder).select("value", path, c("_metadata.file_block_start").alias("start"))
+    lines = lines.withColumn("at", F.when((c("start") == 0) & (F.trim("value") != ""), F.monotonically_increasing_id()))
+    # One row per file, written so that Spark knows its size and can broadcast it while it is small.
+    written = job_path(spark, "csv_headers")
+    lines.groupBy("path").agg(
+        F.min_by("value", "at").alias("header"), F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("spans")
+    ).write.parquet(written)
+    files = spark.read.schema("path string, header string, spans boolean").parquet(written)
+    size = files.agg(F.max(F.size(F.split("header", ","))).alias("width"), F.bool_or("spans").alias("spans")).first()
+    columns = [f"_c{k}" for k in range(size.width or 1)]
+    schema = ", ".join(f"{n} string" for n in columns)
+    parsed = F.from_csv("header", schema, _CSV)
+    names = F.array(*[parsed[n] for n in columns])
+    headers = files.where("not spans").select(
+        "path", *[(F.array_position(names, n).cast("int") - 1).alias(f"{n}_at") for n in CSV_SCHEMA.names])
+    rows = spark.read.schema(schema).options(header="true", **found, **_CSV).csv(folder)
+    rows = rows.select(F.array(*columns).alias("values"), path).join(headers, "path")
+    rows = rows.select(*_typed(lambda name: F.get("values", c(f"{name}_at"))), "path")
+    if size.spans:
+        whole = spark.read.options(**found).text(folder, wholetext=True).select(path, c("value").alias("content"))
+        rows = rows.unionByName(parse_fix_files(whole.join(files.where("spans").select("path"), "path")))
     root = folder.rstrip("/").split("://")[-1].lstrip("/")
-    files = (spark.read.options(pathGlobFilter="*" + DATA_FILE_SUFFIX, recursiveFileLookup=str(recursive).lower())
-             .text(folder, wholetext=True)
-             .select(F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _quote(root) + "/", "").alias("file_name"),
-                     F.col("value").alias("content")))
-    return parse_fix_files(files).select(*CSV_SCHEMA.names, "file_name")
+    return rows.select(*CSV_SCHEMA.names, F.regexp_replace("path", r"^.*?" + _quote(root) + "/", "").alias("file_name"))
 
 
 def _quote(text: str) -> str:

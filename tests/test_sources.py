@@ -69,3 +69,28 @@ def test_final_line_break_is_not_a_time(spark):
     from pathframe.functions.times import parse_fix_time
     rows = spark.createDataFrame([("2016-10-18 00:00:06\n",), (" 2016-10-18 00:00:06\t",)], "t string")
     assert [r.t is None for r in rows.select(parse_fix_time(F.col("t")).alias("t")).collect()] == [True, False]
+
+
+def test_large_files_are_read_by_several_tasks_with_the_same_rows(spark, tmp_path, data_dir):
+    from pathframe.sources.fixes import parse_fix_files
+
+    archive = spark.read.parquet(f"{data_dir}/sf0.01/archive_files.parquet").where("path like '%.csv'")
+    folder = tmp_path / "archive"
+    for r in archive.collect():
+        (folder / r.path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / r.path).write_bytes(r.content.encode())
+    want = parse_fix_files(archive.select("content", F.col("path").alias("file_name")))
+    # One more file, made up for the test, that is larger than a split.
+    lines = [f"{k % 9},2016-10-18 00:00:{k % 60:02d},114.{k:05d},22.5,1.0" for k in range(20000)]
+    (folder / "large.csv").write_text("\n".join(["plate,time,longitude,latitude,status", *lines]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        found = read_fix_files(spark, str(folder))
+        large = found.where("file_name = 'large.csv'")
+        assert large.select(F.spark_partition_id()).distinct().count() > 5
+        assert large.count() == large.distinct().count() == 20000
+        small = found.where("file_name != 'large.csv'").select(*want.columns)
+        assert small.count() == want.count() and small.exceptAll(want).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
