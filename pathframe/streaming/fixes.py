@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.times import seconds_between
 from ..operators import clean as cl
 from ..plans import trajectories as tj
+from ..session import materialize
 from ..sources.fixes import FIX_TABLE_SCHEMA
+from .tables import StreamTable
 
 
 def read_fix_stream(spark: SparkSession, landing: str, *, files_per_batch: int = 1) -> DataFrame:
@@ -34,22 +37,43 @@ def _run(writer, available_now: bool = True):
     return q
 
 
+CLEAN_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("plate", T.LongType()), ("longitude", T.DoubleType()), ("latitude", T.DoubleType()), ("time", T.TimestampNTZType()),
+    ("date", T.DateType()), ("status", T.IntegerType()), ("file_name", T.StringType()))])
+
+#: Micro-batches after which a stream merges the small files that they left.
+COMPACT_EVERY = 50
+
+
+def _store(table: StreamTable, fixes: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    if batch_id and batch_id % compact_every == 0:
+        table.compact()
+    table.append(fixes, batch_id)
+
+
 def ingest_fixes(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                 *, files_per_batch: int = 1, available_now: bool = True):
+                 *, files_per_batch: int = 1, available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Append clean fixes to a date-partitioned table, exactly once.
 
-    The file sink records each committed micro-batch in the table's own log,
-    so a batch replayed after a restart is not written twice.
+    A batch replayed after a restart replaces what it wrote before.  Small
+    files are merged every ``compact_every`` batches; see ``StreamTable``.
     """
-    clean = cl.clean_fixes(read_fix_stream(spark, landing, files_per_batch=files_per_batch))
-    w = (clean.writeStream.format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).partitionBy("date").outputMode("append"))
-    return _run(w, available_now)
+    clean = StreamTable(spark, table, CLEAN_SCHEMA)
+    raw = read_fix_stream(spark, landing, files_per_batch=files_per_batch)
+    w = raw.writeStream.foreachBatch(lambda batch, batch_id: _store(clean, cl.clean_fixes(batch), batch_id, compact_every))
+    return _run(w.option("checkpointLocation", checkpoint), available_now)
 
 
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
-    cols = ["plate", "longitude", "latitude", "time", "date", "status", "file_name"]
-    return spark.read.parquet(table).select(*cols)
+    return StreamTable(spark, table, CLEAN_SCHEMA).read()
+
+
+def compact_clean_table(spark: SparkSession, table: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Merge the small files of an ingested table; per date, its rows and the files a reader opens before and after."""
+    clean = StreamTable(spark, table, CLEAN_SCHEMA)
+    before = materialize(clean.files().select("date", F.col("n_files").alias("files_before")))
+    clean.compact(rows_per_file)
+    return clean.files().join(before, "date").select("date", "n_rows", "files_before", F.col("n_files").alias("files_after"))
 
 
 def split_late(clean: DataFrame, max_lag_seconds: float = 7200.0) -> tuple[DataFrame, DataFrame]:
@@ -112,12 +136,12 @@ def summary_upserts(spark: SparkSession, landing: str, root: str, checkpoint: st
     """Keep the per-trajectory summary current as fixes (late ones too) arrive.
 
     Each micro-batch's clean fixes are stored under the batch id (a replay
-    overwrites them).  A late fix can split or extend a run anywhere in its
+    overwrites them) and merged from time to time.  A late fix can split or extend a run anywhere in its
     day, so every date the batch touches is recomputed from all clean fixes
     of that date and its summary partitions are overwritten; other dates are
     not touched.
     """
-    clean_root, summary_root = f"{root}/clean", f"{root}/summary"
+    clean, summary_root = StreamTable(spark, f"{root}/clean", CLEAN_SCHEMA), f"{root}/summary"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fixes = cl.clean_fixes(batch).persist()
@@ -125,10 +149,8 @@ def summary_upserts(spark: SparkSession, landing: str, root: str, checkpoint: st
             dates = [r["date"] for r in fixes.select("date").distinct().collect()]
             if not dates:
                 return
-            fixes.write.mode("overwrite").partitionBy("date").parquet(
-                f"{clean_root}/batch_id={batch_id}")
-            pts = spark.read.parquet(clean_root).where(F.col("date").isin(dates))
-            pts = cl.zero_out_of_range(pts.select(
+            _store(clean, fixes, batch_id)
+            pts = cl.zero_out_of_range(clean.read(dates).select(
                 "plate", "longitude", "latitude", "time", "date", "status"))
             summ = tj.summary(tj.steps(pts))
             (summ.select("plate", "date", "run", "status", "n_points", "total_distance",
@@ -158,7 +180,7 @@ def feature_partition_upserts(spark: SparkSession, landing: str, root: str, chec
     """
     from ..columns import POINT_KEY
     from ..operators.scaling import add_time_of_day, apply_stored_bounds
-    clean_root, feat_root = f"{root}/clean", f"{root}/features"
+    clean, feat_root = StreamTable(spark, f"{root}/clean", CLEAN_SCHEMA), f"{root}/features"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fixes = cl.clean_fixes(batch).persist()
@@ -166,10 +188,8 @@ def feature_partition_upserts(spark: SparkSession, landing: str, root: str, chec
             dates = [r["date"] for r in fixes.select("date").distinct().collect()]
             if not dates:
                 return
-            fixes.write.mode("overwrite").partitionBy("date").parquet(
-                f"{clean_root}/batch_id={batch_id}")
-            pts = spark.read.parquet(clean_root).where(F.col("date").isin(dates))
-            pts = cl.zero_out_of_range(pts.select(
+            _store(clean, fixes, batch_id)
+            pts = cl.zero_out_of_range(clean.read(dates).select(
                 "plate", "longitude", "latitude", "time", "date", "status"))
             feats = add_time_of_day(apply_stored_bounds(tj.feature_points(pts), scaler_min, scaler_max))
             (feats.select(*POINT_KEY, "longitude", "latitude", "status", "distance", "speed",
