@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,3 +26,13 @@ def read_by_date(spark: SparkSession, path: str, schema, columns, day: dt.date |
     if day is not None:
         df = df.where(F.col("date") == F.lit(day).cast("date"))
     return df.select(*columns)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table in ``path``, None if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -15,11 +15,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from ..sources.tables import read_written
+
 _VERSION = StructType().add("version", LongType()).add("last_batch", LongType()).add("date", DateType()).add("folder", StringType())
 _BATCH, _FILE = StructField("batch_id", LongType()), StructField("file", StringType())
 
@@ -33,7 +34,7 @@ class StreamTable:
     schema: StructType
 
     def _versions(self) -> DataFrame:
-        found = _read(self.spark, f"{self.path}/versions", _VERSION)
+        found = read_written(self.spark, f"{self.path}/versions", _VERSION)
         return self.spark.createDataFrame([], _VERSION) if found is None else found
 
     def _latest(self) -> tuple[int, int, dict]:
@@ -60,7 +61,7 @@ class StreamTable:
         """Rows with their file and, for those not compacted yet, their ``batch_id``."""
         version, _, folders = self._latest()
         file = F.col("_metadata.file_path").alias("file")
-        new = _read(self.spark, f"{self.path}/batches={version}", StructType([*self.schema.fields, _BATCH]))
+        new = read_written(self.spark, f"{self.path}/batches={version}", StructType([*self.schema.fields, _BATCH]))
         rows = self.spark.createDataFrame([], StructType([*self.schema.fields, _BATCH, _FILE])) if new is None else (
             new.select(*self.schema.names, "batch_id", file))
         if dates is not None:
@@ -106,13 +107,3 @@ class StreamTable:
         newest, _, _ = self._latest()
         used = self._versions().where(F.col("version") == newest).select("date", "folder")
         return self._versions().select("date", "folder").distinct().exceptAll(used)
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The table in ``path``, None if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
