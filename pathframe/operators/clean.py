@@ -112,10 +112,9 @@ def numeric_columns(df: DataFrame) -> DataFrame:
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     bad = {}
     if text:
-        aggs = [F.count_if(F.col(n).isNotNull() & ~F.trim(F.col(n)).rlike(pattern)).alias(n)
-                for n in text]
-        row = df.agg(*aggs).first()
-        bad = {n: row[n] for n in text}
+        quoted = [F.col("`" + n.replace("`", "``") + "`") for n in text]
+        row = df.agg(*[F.count_if(x.isNotNull() & ~F.trim(x).rlike(pattern)) for x in quoted]).first()
+        bad = dict(zip(text, row))
     rows = []
     for f in df.schema.fields:
         if isinstance(f.dataType, NumericType):
@@ -126,3 +125,15 @@ def numeric_columns(df: DataFrame) -> DataFrame:
             rows.append((f.name, False))
     spark = df.sparkSession
     return spark.createDataFrame(rows, "column_name string, numeric boolean")
+
+
+def convert_numeric(df: DataFrame, keep=()) -> tuple[DataFrame, dict[str, bool]]:
+    """``df`` with each text column as DOUBLE if all its values are numbers, and which columns are numeric.
+
+    One pass picks the columns (see ``numeric_columns``); the conversion itself
+    is part of whatever reads the result.  Columns in ``keep`` stay as they are.
+    """
+    chosen = {r["column_name"]: r["numeric"] for r in numeric_columns(df.drop(*keep)).collect()}  # one row per column
+    text = [name for name, kind in df.dtypes if kind == "string" and chosen.get(name)]
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    return df.withColumns({name: F.trim(quoted(name)).cast("double") for name in text}), chosen

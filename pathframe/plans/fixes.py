@@ -9,6 +9,8 @@ feature and sequence tables that models are trained on.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from ..columns import DAY_KEY, FEATURES, POINT_KEY, POINT_ORDER, TRAJECTORY_KEY
 from ..functions.times import (cos_time, day_fraction, parse_fix_time, seconds_between,
                                seconds_since_midnight, sin_time)
 from ..operators import clean as cl
+from ..operators.clean import convert_numeric
 from ..operators.quantiles import exact_quantile
 from ..operators.sampling import assign_batches, split_of
 from ..operators.scaling import apply_stored_bounds, fit_bounds
@@ -24,7 +27,7 @@ from ..operators.scan import collapse_copies, run_scan
 from ..operators.sequences import feature_vector, length_cap, lengths, pad
 from ..operators.stitch import stitched_offsets
 from ..session import job_path, materialize
-from ..sources.fixes import DATA_FILE_SUFFIX, data_files, parse_fix_files, read_fix_table
+from ..sources.fixes import DATA_FILE_SUFFIX, csv_records, data_files, named_value, parse_fix_files, read_fix_table
 from ..sources.tables import read_by_date, write_by_date
 from . import trajectories as tj
 
@@ -56,6 +59,38 @@ def import_fix_archive(spark: SparkSession, tables: str, out: str | None = None)
     return fixes
 
 
+def convert_numeric_columns(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Turn the text columns of older CSV files into numbers where the whole column allows it.
+
+    Writes one table with a typed column per column name of the files and
+    returns each value: as ``number``, or as ``text`` if the column holds
+    anything else.  Empty values, NaN and those that a line lacks are null in both.
+    """
+    c = F.col
+    files = spark.read.parquet(f"{tables}/archive_files.parquet").where(c("path").endswith(DATA_FILE_SUFFIX))
+    records = materialize(csv_records(files.select("file_id", "content")))
+    names = sorted(r[0] for r in records.select(F.explode("names")).distinct().collect())  # as many as the files have columns
+
+    def value(name):
+        text = F.btrim(named_value(name), F.lit(" \t"))
+        return F.when((text != "") & (text != "NaN"), text)
+
+    columns, taken = {}, {"file_id", "record"}  # names that differ only in case cannot stand in one table
+    for name in names:
+        columns[name] = next(n for k in itertools.count(1) if (n := name if k == 1 else f"{name}_{k}").lower() not in taken)
+        taken.add(columns[name].lower())
+    wide = records.select("file_id", "record", *[value(F.lit(name)).alias(column) for name, column in columns.items()])
+    typed, numeric = convert_numeric(wide, keep=("file_id", "record"))
+    typed.write.mode("overwrite").parquet(out or job_path(spark, "converted_archive"))
+
+    chosen = spark.createDataFrame([(n, numeric[columns[n]]) for n in names], "column_name string, numeric boolean")
+    cells = records.withColumn("column_name", F.explode(F.array_distinct("names"))).select(
+        "file_id", "record", "column_name", value(c("column_name")).alias("text"))
+    return cells.join(F.broadcast(chosen), "column_name").select(  # one row per column
+        "file_id", "record", "column_name", F.when(c("numeric"), c("text")).try_cast("double").alias("number"),
+        F.when(~c("numeric"), c("text")).alias("text"))
+
+
 def clean_points(spark: SparkSession, tables: str, keep=()) -> DataFrame:
     """Clean fixes with coordinates zeroed: the input of every trajectory job."""
     return tj.prepared_points(data_fixes(spark, tables), keep=keep)

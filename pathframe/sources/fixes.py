@@ -39,14 +39,12 @@ def read_fix_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FIX_TABLE_SCHEMA).parquet(path)
 
 
-def parse_fix_files(files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per record of each CSV text, with the columns that its own first line names.
+def csv_records(files: DataFrame, content: str = "content") -> DataFrame:
+    """One row per record of each CSV text: its number ``record``, and the arrays ``names`` and ``values``.
 
-    Adds plate, longitude, latitude, time (as text) and status to the other
-    columns of ``files``.  Other named columns are ignored.  Absent columns,
-    short lines, empty text and unreadable numbers give null; blank lines give
-    no row.  A text is split by the task that holds it, so files should be of
-    a daily file's size.
+    The first line names the columns.  Blank lines give no row and do not
+    count; numbers start at 1.  Other columns of ``files`` stay.  A text is
+    split by the task that holds it, so files should be of a daily file's size.
     """
     c = F.col
     fields = lambda record: F.transform(
@@ -54,10 +52,25 @@ def parse_fix_files(files: DataFrame, content: str = "content") -> DataFrame:
         lambda x: F.replace(F.regexp_replace(x, '^[ \t]*"|"[ \t]*$', ""), F.lit('""'), F.lit('"')))
     kept = [n for n in files.columns if n != content]
     x = files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), F.lit(0)).alias("__records"))
-    x = x.select(*kept, fields(F.get("__records", F.lit(0))).alias("__names"),
-                 F.posexplode_outer("__records").alias("__at", "__record"))
-    x = x.where((c("__at") > 0) & c("__record").rlike(r"\S")).withColumn("__values", fields(c("__record")))
-    return x.select(*kept, *_typed(lambda name: F.get("__values", F.array_position("__names", name).cast("int") - 1)))
+    rest = F.filter(F.slice("__records", 2, F.greatest(F.size("__records") - 1, F.lit(0))), lambda r: r.rlike(r"\S"))
+    x = x.select(*kept, fields(F.get("__records", F.lit(0))).alias("names"), F.posexplode(rest).alias("record", "__text"))
+    return x.select(*kept, (c("record") + 1).cast("long").alias("record"), "names", fields(c("__text")).alias("values"))
+
+
+def named_value(name: Column) -> Column:
+    """A record's text in the first column of that name; null if its file has none or its line is too short."""
+    return F.get("values", F.array_position("names", name).cast("int") - 1)
+
+
+def parse_fix_files(files: DataFrame, content: str = "content") -> DataFrame:
+    """One row per record of each CSV text, with the columns that its own first line names.
+
+    Adds plate, longitude, latitude, time (as text) and status to the other
+    columns of ``files``.  Other named columns are ignored.  Absent columns,
+    short lines, empty text and unreadable numbers give null; see ``csv_records``.
+    """
+    return csv_records(files, content).select(
+        *[n for n in files.columns if n != content], *_typed(lambda name: named_value(F.lit(name))))
 
 
 def _typed(text) -> list[Column]:
