@@ -36,7 +36,7 @@ def collapse_copies(df: DataFrame, columns, weight: str = "copies") -> DataFrame
 
 def run_scan(df: DataFrame, keys, order, *, status: str = "status",
              weight: str = "copies", carry=("time", "longitude", "latitude"),
-             before_run=(), chunk_seconds: int = 3600) -> DataFrame:
+             before_run=(), chunk_seconds: int = 3600, busy: DataFrame | None = None) -> DataFrame:
     """Number status runs and steps of distinct points within each group.
 
     ``df`` has one row per distinct point with a ``weight`` count of copies;
@@ -47,7 +47,8 @@ def run_scan(df: DataFrame, keys, order, *, status: str = "status",
     ``prev_<c>`` for each ``carry`` column: the value at the previous point of
     the same run, null at a run's first step.  ``before_<c>``, for the carried
     columns in ``before_run``, is the value at the previous point of any run.
-    Rows with a null in ``keys`` or the time are left out.
+    Rows with a null in ``keys`` or the time are left out.  ``busy`` divides
+    chunks with too many rows for one task; see ``busy_chunks``.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     c = F.col
@@ -56,6 +57,10 @@ def run_scan(df: DataFrame, keys, order, *, status: str = "status",
     upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     x = df.withColumn(_CH, F.floor(seconds_since_midnight(c(time)) / F.lit(chunk_seconds)))
+    if busy is not None:
+        part = F.size(F.filter("__begins", lambda begin: begin <= F.floor(seconds_since_midnight(c(time)))))
+        x = x.join(busy, [*keys, _CH], "left").withColumn(
+            _CH, c(_CH) * (1 << 20) + F.when(c("__begins").isNotNull(), part).otherwise(F.lit(0))).drop("__begins")
     # The join below needs these; asking here gives both of its sides one shared shuffle.
     for k in (*keys, _CH):
         x = x.where(c(k).isNotNull())
@@ -118,6 +123,22 @@ def run_scan(df: DataFrame, keys, order, *, status: str = "status",
     return out.drop(*[n for n in out.columns if n.startswith("__")])
 
 
+def busy_chunks(df: DataFrame, keys, time: str, max_rows: int, *, chunk_seconds: int = 3600) -> DataFrame:
+    """Where to cut time chunks that hold more than ``max_rows`` rows, from their rows per second.
+
+    No part holds more than ``max_rows`` and one second's rows.  Chunks that are small enough have no row here.
+    """
+    c, keys = F.col, list(keys)
+    second = F.floor(seconds_since_midnight(c(time)))
+    x = df.select(*keys, second.alias("__second"), F.floor(second / chunk_seconds).alias(_CH))
+    crowded = x.groupBy(*keys, _CH).agg(F.count(F.lit(1)).alias("__rows")).where(c("__rows") > max_rows)
+    x = x.join(crowded, [*keys, _CH]).groupBy(*keys, _CH, "__second").agg(F.count(F.lit(1)).alias("__rows"))
+    upto = Window.partitionBy(*keys, _CH).orderBy("__second")
+    x = x.withColumn("__part", F.floor((F.sum("__rows").over(upto) - c("__rows")) / max_rows))
+    x = x.groupBy(*keys, _CH, "__part").agg(F.min("__second").alias("__begin"))
+    return x.groupBy(*keys, _CH).agg(F.array_sort(F.collect_list("__begin")).alias("__begins"))
+
+
 def run_window(df: DataFrame, keys, order, *, status: str = "status",
                weight: str = "copies", carry=("time", "longitude", "latitude")) -> DataFrame:
     """The same result as :func:`run_scan` with one window per group.

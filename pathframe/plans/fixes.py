@@ -97,11 +97,15 @@ def clean_points(spark: SparkSession, tables: str, keep=()) -> DataFrame:
 
 
 def step_table(spark: SparkSession, tables: str, *, spherical: bool = False, plates=None) -> DataFrame:
-    """The step table of all taxis, or of ``plates``, chosen before anything is shuffled."""
+    """The step table of all taxis, or of ``plates``, chosen before anything is shuffled.
+
+    The session setting ``spark.pathframe.maxChunkRows`` bounds the points of a taxi that one task orders.
+    """
     points = clean_points(spark, tables)
     if plates is not None:
         points = points.where(F.col("plate").isin(*plates))
-    return tj.steps(points, spherical=spherical)
+    most = spark.conf.get("spark.pathframe.maxChunkRows", None)
+    return tj.steps(points, spherical=spherical, max_chunk_rows=int(most) if most else None)
 
 
 def point_table(spark: SparkSession, tables: str, *, spherical: bool = False) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ..columns import DAY_KEY, POINT_ORDER
 from ..operators.clean import clean_fixes, zero_out_of_range
 from ..operators.motion import add_step_motion, trajectory_aggregates
-from ..operators.scan import collapse_copies, expand_copies, run_scan
+from ..operators.scan import busy_chunks, collapse_copies, expand_copies, run_scan
 from ..operators.sequences import assemble, length_cap, lengths
+from ..session import job_path
 
 CHUNK_SECONDS = 3600
 
@@ -25,18 +26,29 @@ def prepared_points(raw: DataFrame, *, keep=()) -> DataFrame:
 
 
 def steps(points: DataFrame, *, keys=DAY_KEY, order=POINT_ORDER, status: str = "status",
-          extra=(), chunk_seconds: int = CHUNK_SECONDS, spherical: bool = False) -> DataFrame:
+          extra=(), chunk_seconds: int = CHUNK_SECONDS, spherical: bool = False,
+          max_chunk_rows: int | None = None) -> DataFrame:
     """Collapsed, numbered and measured points.
 
     ``points`` holds ``keys``, ``order`` (time first), status, longitude and
     latitude, plus ``extra`` columns to carry along.  Returns one row per
     distinct point with ``copies``, ``run``, ``step`` (of the first copy) and
     distance, duration and speed to the previous point of the same run.
+
+    A task orders the points of an entity's time chunk.  With
+    ``max_chunk_rows``, busier chunks are divided first, which reads the points
+    another time and writes a small table of their borders.
     """
     cols = list(dict.fromkeys([*keys, *order, status, "longitude", "latitude", *extra]))
     distinct = collapse_copies(points.select(*cols), cols)
-    scanned = run_scan(distinct, keys, order, status=status,
-                       carry=("time", "longitude", "latitude"), chunk_seconds=chunk_seconds)
+    busy = None
+    if max_chunk_rows:
+        written = job_path(points.sparkSession, "busy_chunks")  # written, so that Spark knows its size
+        found = busy_chunks(distinct, keys, order[0], max_chunk_rows, chunk_seconds=chunk_seconds)
+        found.write.parquet(written)
+        busy = points.sparkSession.read.schema(found.schema).parquet(written)
+    scanned = run_scan(distinct, keys, order, status=status, carry=("time", "longitude", "latitude"),
+                       chunk_seconds=chunk_seconds, busy=busy)
     measured = add_step_motion(scanned, spherical=spherical)
     return measured.drop("prev_time", "prev_longitude", "prev_latitude")
 

@@ -45,6 +45,38 @@ def test_long_run_across_many_chunks(spark):
     _same(spark, rows, 10)
 
 
+def test_busy_chunks_are_divided_without_changing_runs(spark):
+    from pyspark.sql import functions as F
+
+    from pathframe.operators.scan import busy_chunks
+    # Entity 0 has most of its points within a minute, many of them in one second.
+    rows = [(0, 100 + k % 40, k // 40, (k % 40) // 7 % 2) for k in range(800)] + [(0, 120, 100 + k, 0) for k in range(60)]
+    rows += [(0, s, 1, 1) for s in range(0, 3600, 300)] + [(1, s, 1, s // 50 % 2) for s in range(0, 400, 9)]
+    d, keys = _frame(spark, rows), ["plate", "date"]
+    busy = busy_chunks(d, keys, "time", 100, chunk_seconds=600)
+    cuts = busy.collect()
+    assert [r["plate"] for r in cuts] == [0]
+    begins = cuts[0]["__begins"]
+    seconds = d.where("plate = 0").select(F.minute("time") * 60 + F.second("time")).toPandas().iloc[:, 0]
+    inside = seconds[seconds < 600]
+    parts = [int(((inside >= a) & (inside < b)).sum()) for a, b in zip(begins, [*begins[1:], 600])]
+    assert sum(parts) == len(inside) and max(parts) <= 100 + inside.value_counts().max()
+    a = run_window(d, keys, ORDER).select(*COLS, "copies", "run", "step", "prev_time", "prev_longitude")
+    b = run_scan(d, keys, ORDER, chunk_seconds=600, busy=busy).select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_setting_bounds_chunks_of_all_jobs(spark, data_dir):
+    from pathframe.plans import fixes
+    want = fixes.trajectory_labels(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.pathframe.maxChunkRows", "20")
+    try:
+        found = fixes.trajectory_labels(spark, f"{data_dir}/sf0.001")
+    finally:
+        spark.conf.unset("spark.pathframe.maxChunkRows")
+    assert found.count() == want.count() and found.exceptAll(want).count() == 0
+
+
 def test_expanding_large_copy_groups_in_blocks(spark):
     from pathframe.operators.scan import expand_copies
     df = spark.createDataFrame([(1, 5, 7, 2.0), (2, 1, 1, 3.0)], "k int, step long, copies long, distance double")
