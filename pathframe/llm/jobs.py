@@ -97,7 +97,7 @@ def token_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Commit every document to a new token ledger and return its totals by source, language and tokenizer."""
     counted = tokens.count_tokens(read(spark, tables, "documents"))
     ledger = job_path(spark, "token-ledger")
-    tokens.commit(ledger, "all-documents", tokens.changes(counted))
+    tokens.commit(spark, ledger, "all-documents", tokens.changes(counted))
     return tokens.totals(spark, ledger)
 
 

@@ -6,8 +6,8 @@ which texts it resembles.
 
 The counts have no size limit.  Texts are scored in blocks of some megabytes.
 Each block counts its own words and pairs and sends every distinct one once to
-the range of hashes that adds it up over all blocks; totals return only for
-those that other blocks have too.
+the range of hashes that adds it up over all blocks; the totals return in the
+same order, without the hashes.
 """
 
 from __future__ import annotations
@@ -99,38 +99,49 @@ def _block_counts(batches, bits: int) -> Iterator[pa.RecordBatch]:
 
 
 def _totals(rows: pa.Table) -> pa.Table:
-    """Add up one range over all blocks; each block gets the totals of what others have too, and the range's sums."""
+    """Add up one range over all blocks; each block gets the totals in the order of its own words and pairs, and the range's sums."""
     lists = [rows[name].combine_chunks() for name in ("grams", "n", "in_target")]
     grams, n, in_target = (x.flatten().to_numpy() for x in lists)
-    ends = np.cumsum(pc.list_value_length(lists[0]).to_numpy())
-    distinct, at, blocks = np.unique(grams.view(_U), return_inverse=True, return_counts=True)
+    offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(lists[0]).to_numpy())))
+    distinct, at = np.unique(grams.view(_U), return_inverse=True)
     total, target_total = (np.bincount(at, x, len(distinct)).astype(np.int64) for x in (n, in_target))
     word = (distinct & _U(1)).astype(bool)
-    shared = blocks[at] > 1
-    offsets = np.concatenate(([0], np.cumsum(shared)))[np.concatenate(([0], ends))]
     sums = [total[word].sum(), target_total[word].sum(), word.sum()]
-    return pa.table([rows["block"], *_lists(offsets, grams[shared], total[at[shared]], target_total[at[shared]]),
+    return pa.table([rows["block"], rows["range"], *_lists(offsets, total[at], target_total[at]),
                      *(pa.repeat(pa.scalar(int(x), pa.int64()), len(rows)) for x in sums)],
-                    ["block", "grams", "n", "in_target", *_SUMS])
+                    ["block", "range", "n", "in_target", *_SUMS])
 
 
-def _losses(n: np.ndarray, total: int, distinct: int, words, context, pairs, pair_share: float) -> np.ndarray:
-    """Per word, minus the log of its smoothed probability after the word before it."""
-    alone = 0.99 * n[words] / max(total, 1) + 0.01 / max(distinct, 1)
-    after = n[pairs] / np.maximum(np.maximum(np.where(context < 0, 0, n[context]), n[pairs]), 1)
+def _own_counts(owner: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """For each word or pair, how often it occurs in its own text."""
+    _, place, times = np.unique(owner * size + at, return_inverse=True, return_counts=True)
+    return times[place]
+
+
+def _losses(word, context, pair, total, distinct: int, pair_share: float) -> np.ndarray:
+    """Per word, minus the log of its smoothed probability after the word before it, from the counts of others' texts."""
+    alone = 0.99 * word / np.maximum(total, 1) + 0.01 / max(distinct, 1)
+    after = pair / np.maximum(np.maximum(context, pair), 1)
     return -np.log(pair_share * after + (1 - pair_share) * alone)
 
 
 def _scores(texts: pa.Table, counts: pa.Table, pair_share: float) -> pa.Table:
     sizes, words, previous, pairs = _grams(texts["text"])
-    grams, n, in_target, at = _counted(sizes, words, pairs, texts["target"].to_numpy())
-    shared, all_n, all_target = (counts[name].combine_chunks().flatten().to_numpy() for name in ("grams", "n", "in_target"))
-    place = np.searchsorted(grams, shared.view(_U))
-    n[place], in_target[place] = all_n, all_target
-    total, target_total, distinct = (pc.sum(counts[name]).as_py() or 0 for name in _SUMS)
-    context = np.where(previous == 0, -1, np.concatenate(([-1], at[:len(words)]))[:len(words)])
-    where = at[:len(words)], context, at[len(words):]
-    less = _losses(in_target, target_total, distinct, *where, pair_share) - _losses(n, total, distinct, *where, pair_share)
+    target = texts["target"].to_numpy()
+    grams, _, _, at = _counted(sizes, words, pairs, target)
+    counts = counts.sort_by("range")
+    of_word, of_pair = at[:len(words)], at[len(words):]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    own_word, own_pair = (_own_counts(owner, x, len(grams) + 1) for x in (of_word, of_pair))
+    distinct, later = pc.sum(counts["distinct"]).as_py() or 0, previous != 0
+    less = np.zeros(len(words))
+    for name, all_words, sign, part in (("in_target", "target_words", 1, target), ("n", "words", -1, np.ones(len(sizes), bool))):
+        n = np.concatenate((counts[name].combine_chunks().flatten().to_numpy(), [0]))
+        own = part[owner]  # whether the model has learned from the text itself
+        word, pair = n[of_word] - own * own_word, n[of_pair] - own * own_pair
+        context = np.where(later, np.concatenate(([0], word))[:len(word)], 0)
+        total = (pc.sum(counts[all_words]).as_py() or 0) - own * sizes[owner]
+        less += sign * _losses(word, context, pair, total, distinct, pair_share)
     sums = np.concatenate(([0.0], np.cumsum(less)))
     ends = np.cumsum(sizes)
     score = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
@@ -142,7 +153,8 @@ def score_relevance(docs: DataFrame, target: Column, *, text: str = "text", pair
     """``docs`` without the text, with ``n_words`` and ``relevance``: mean loss per word under the target less the background model.
 
     ``target`` marks the rows whose texts make the target model; all texts make
-    the background.  Lower is closer to the target.  Every word and word pair
+    the background.  A text's own words and pairs are left out of both models
+    when it is scored, so its mark does not show in its score.  Lower is closer to the target.  Every word and word pair
     of every text has its own count; ``block_bytes`` of text are scored at a
     time and do not change the result.  Texts that are null or have no words
     score null.  Columns named as the new ones are replaced.
@@ -158,6 +170,6 @@ def score_relevance(docs: DataFrame, target: Column, *, text: str = "text", pair
     counts = texts.select("block", "text", "target").mapInArrow(
         partial(_block_counts, bits=(size // block_bytes).bit_length()), f"block long, range long, {lists}")
     totals = counts.groupBy("range").applyInArrow(
-        _totals, f"block long, {lists}, " + ", ".join(f"{name} long" for name in _SUMS))
+        _totals, "block long, range long, n array<long>, in_target array<long>, " + ", ".join(f"{name} long" for name in _SUMS))
     return texts.select("block", "row", "text", "target").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         partial(_scores, pair_share=pair_share), f"{row}, n_words long, relevance double").select("row.*", "n_words", "relevance")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -16,9 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import read_written
+
 #: How the tokenizer cuts a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
+_LEDGER = ("source string, lang string, tokenizer string, tokens long, documents long, attempt_rows long, attempt string, "
+           "batch string")
 
 
 def count_tokens(docs: DataFrame, vocabulary: str = "byte_bpe_50k.tiktoken", *, folder: str | None = None,
@@ -56,21 +61,33 @@ def changes(inserted: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
     return signed.groupBy(*KEYS).agg(F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents"))
 
 
-def commit(ledger: str, batch: str, changed: DataFrame) -> None:
-    """Append a batch of changes; committing a batch again, after a failure or by mistake, counts once.
+def commit(spark: SparkSession, ledger: str, batch: str, changed: DataFrame) -> bool:
+    """Append a batch of changes, unless it is in the ledger already; returns whether it was appended.
 
-    Each attempt carries how many rows it has, so a half-written one is never counted.
+    The first whole attempt of a batch counts, whatever is committed under its
+    name later.  Each attempt carries how many rows it has, so a half-written
+    one is never counted.  Of attempts at the same time, the one begun first counts.
     """
+    found = _whole_attempts(read_written(spark, ledger, _LEDGER))
+    if found is not None and not found.where(F.col("batch") == batch).isEmpty():
+        return False
     rows = F.count(F.lit(1)).over(Window.partitionBy())
-    (changed.select("*", rows.alias("attempt_rows"), F.lit(uuid.uuid4().hex).alias("attempt"), F.lit(batch).alias("batch"))
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    (changed.select("*", rows.alias("attempt_rows"), F.lit(attempt).alias("attempt"), F.lit(batch).alias("batch"))
      .write.mode("append").parquet(ledger))
+    return True
+
+
+def _whole_attempts(found: DataFrame | None) -> DataFrame | None:
+    if found is None:
+        return None
+    whole = found.groupBy("batch", "attempt").agg(F.count("batch").alias("n"), F.max("attempt_rows").alias("rows"))
+    return whole.where("n = rows")
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
     """(source, lang, tokenizer, tokens, documents) over all batches; groups that have become empty are left out."""
-    c = F.col
-    found = spark.read.parquet(ledger)
-    whole = found.groupBy("batch", "attempt").agg(F.count("batch").alias("n"), F.max("attempt_rows").alias("rows"))
-    chosen = whole.where(c("n") == c("rows")).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    found = spark.read.schema(_LEDGER).parquet(ledger)
+    chosen = _whole_attempts(found).groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return found.join(chosen, ["batch", "attempt"]).groupBy(*KEYS).agg(
         F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents")).where("tokens != 0 or documents != 0")
