@@ -3,10 +3,11 @@
 1. One hash function turns each text into its set of shingle hashes; the k
    smallest are its sketch.  Texts with equal sets form one class, and only
    classes are compared.
-2. Inverted lists of retained values bring classes together.  Two classes
-   over the threshold share so many retained values that they must share one
-   among the rarest few of either, so only those are listed, and values of
-   passages that very many documents repeat hardly ever are.
+2. Inverted lists of retained values bring classes together.  A class lists
+   its ten smallest values among those that few others retain: two classes over
+   the threshold miss each other there about once in a million times.  A class
+   most of whose values are common, or a small one, also lists its rarest
+   values, as many as the threshold needs to be sure.
 3. A list is not compared pair by pair.  Each member first meets the list's
    most typical member; what that links is one component, and only members
    still in different components are then compared with each other.
@@ -23,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from .storage import stored
 from .text_hashes import shingle_sets
 
 _CELL_BITS = 16
+#: Values that every class lists, out of how many of its smallest, if at most so many classes have them there.
+_SHORT, _TRIED, _FEW = 10, 24, 64
 
 
 def least_shared(size: int, k: int, threshold: float, deviations: float = 5.0) -> int:
@@ -63,27 +67,47 @@ def _sketch_rows(batches, shingle: int, k: int) -> Iterator[pa.RecordBatch]:
             ["id", "text_hash", "n_shingles", "set_id", "sketch"])
 
 
+def _uncommon(classes: DataFrame) -> DataFrame:
+    """(set_id, short, uncommon): the smallest values of each class that few others have, and how many it was chosen from."""
+    tried = classes.select("set_id", F.posexplode(F.slice("sketch", 1, _TRIED)).alias("place", "value"))
+    common = tried.groupBy("value").count().where(F.col("count") > _FEW).select("value")
+    found = tried.join(common, "value", "leftanti").groupBy("set_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("found"))
+    return found.select("set_id", F.slice("found.value", 1, _SHORT).alias("short"), F.size("found").alias("uncommon"))
+
+
 def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """The rarest retained values of each class, as many as the threshold needs."""
+    """The values under which each class is found: its short list and, where that is not enough, its rarest values."""
     for batch in batches:
         rows = batch.column("sketch")
         values, stops = rows.flatten().to_numpy().view(np.uint64), rows.offsets.to_numpy() - rows.offsets[0].as_py()
-        sizes = batch.column("n_shingles").to_numpy()
+        sizes, kept = batch.column("n_shingles").to_numpy(), np.diff(stops)
         often = rarity[values >> np.uint64(64 - _CELL_BITS)]
-        owner = np.repeat(np.arange(len(rows)), np.diff(stops))
-        order = np.lexsort((values, often, owner))
+        owner = np.repeat(np.arange(len(rows)), kept)
         needed = np.array([min(n, k) - least_shared(n, k, threshold) + 1 for n in sizes.tolist()], np.int64)
+        uncommon = batch.column("uncommon").to_numpy()
+        enough = (needed > _SHORT) & (4 * uncommon >= 3 * np.minimum(kept, _TRIED))
+        # Rarest first; a value of the short list may stand for all that two classes share.
+        order = np.lexsort((values, often, owner))
         place = np.arange(len(order)) - stops[owner]
-        order, place = order[place < needed[owner]], place[place < needed[owner]]
+        rare = (place < needed[owner]) & ~enough[owner]
         # the member whose rarest values are the most common is the least edited one
         typical = np.zeros(len(rows))
-        np.add.at(typical, owner[order], np.log1p(often[order]))
+        first = place < needed[owner]
+        np.add.at(typical, owner[first], np.log1p(often[order][first]))
         typical /= np.maximum(needed, 1)
-        owner = owner[order]
+        short = batch.column("short")
+        short_owner = np.repeat(np.arange(len(rows)), pc.list_value_length(short).to_numpy())
+        owners = np.concatenate((short_owner, owner[rare]))
+        listed = np.concatenate((short.flatten().to_numpy().view(np.uint64), values[order][rare]))
+        to_come = np.concatenate((kept[short_owner], (kept[owner] - place)[rare]))
+        once = np.lexsort((-to_come, listed, owners))
+        again = (np.diff(owners[once]) == 0) & (listed[once][1:] == listed[once][:-1])
+        once = once[np.concatenate(([True], ~again))[:len(once)]]
+        owner = owners[once]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values[order].view(np.int64)), batch.column("set_id").take(pa.array(owner)),
-             pa.array(sizes[owner]), pa.array(typical[owner]), pa.array(np.diff(stops)[owner] - place),
-             pa.array((np.diff(stops) - needed + 1)[owner])],
+            [pa.array(listed[once].view(np.int64)), batch.column("set_id").take(pa.array(owner)),
+             pa.array(sizes[owner]), pa.array(typical[owner]), pa.array(to_come[once]), pa.array((kept - needed + 1)[owner])],
             ["value", "set_id", "n_shingles", "typical", "to_come", "least"])
 
 
@@ -173,9 +197,12 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
              .groupBy(F.shiftrightunsigned("value", 64 - _CELL_BITS).cast("int").alias("cell")).count().toPandas())
     rarity = np.zeros(1 << _CELL_BITS, np.int64)
     rarity[cells["cell"].to_numpy(np.int64)] = cells["count"].to_numpy(np.int64)
-    listed = classes.select("sketch", "set_id", "n_shingles").mapInArrow(
+    sought = classes.select("sketch", "set_id", "n_shingles").join(_uncommon(classes), "set_id", "left").withColumns(
+        {"short": F.coalesce("short", F.array().cast("array<long>")), "uncommon": F.coalesce("uncommon", F.lit(0))})
+    listed = sought.mapInArrow(
         partial(_listed_values, rarity=rarity, k=k, threshold=threshold),
         "value long, set_id long, n_shingles long, typical double, to_come long, least long")
+    listed = stored(listed, "listed-values")
     heads = (listed.groupBy("value").agg(F.max(F.struct("typical", "set_id")).alias("head"),
                                          F.count("value").alias("members")).where("members > 1"))
     listed = stored(listed.join(heads, "value").withColumn("head", c("head.set_id")).drop("typical", "members"),
