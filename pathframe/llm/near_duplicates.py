@@ -6,8 +6,8 @@
 2. Inverted lists of retained values bring classes together.  A class lists
    its ten smallest values among those that few others retain: two classes over
    the threshold miss each other there about once in a million times.  A class
-   most of whose values are common, or a small one, also lists its rarest
-   values, as many as the threshold needs to be sure.
+   many of whose values are common also lists its rarest values, as many as the
+   threshold needs to be sure.
 3. A list is not compared pair by pair.  Each member first meets the list's
    most typical member; what that links is one component, and only members
    still in different components are then compared with each other.
@@ -86,7 +86,7 @@ def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Ite
         owner = np.repeat(np.arange(len(rows)), kept)
         needed = np.array([min(n, k) - least_shared(n, k, threshold) + 1 for n in sizes.tolist()], np.int64)
         uncommon = batch.column("uncommon").to_numpy()
-        enough = (needed > _SHORT) & (4 * uncommon >= 3 * np.minimum(kept, _TRIED))
+        enough = 4 * uncommon >= 3 * np.minimum(kept, _TRIED)
         # Rarest first; a value of the short list may stand for all that two classes share.
         order = np.lexsort((values, often, owner))
         place = np.arange(len(order)) - stops[owner]
