@@ -7,7 +7,7 @@ buffer.  For continuous values in large groups this instead:
 2. runs cumulative counts over that small table to find, per group, the
    bucket holding each of the two order statistics the quantile needs
    (ranks floor and ceil of q (n - 1));
-3. ranks only the rows of those buckets and interpolates linearly.
+3. counts equal values of those buckets, ranks them and interpolates linearly.
 """
 
 from __future__ import annotations
@@ -34,13 +34,13 @@ def exact_quantile(df: DataFrame, group, value: str, q: float, *, width: float =
     want = ranks.where(((c("__lo") >= c("__before")) & (c("__lo") < c("__before") + c("__n")))
                        | ((c("__hi") >= c("__before")) & (c("__hi") < c("__before") + c("__n"))))
     want = want.select(*group, "__b", "__before", "__pos", "__lo", "__hi")
-    # Only the rows of at most two buckets per group are ranked.
-    rows = x.join(want, [*group, "__b"], "inner")
-    wr = Window.partitionBy(*group, "__b").orderBy("__v")
-    rows = rows.withColumn("__rank", c("__before") + F.row_number().over(wr) - 1)
-    picked = rows.where((c("__rank") == c("__lo")) | (c("__rank") == c("__hi")))
-    agg = picked.groupBy(*group).agg(
-        F.max(F.when(c("__rank") == c("__lo"), c("__v"))).alias("__vlo"),
-        F.max(F.when(c("__rank") == c("__hi"), c("__v"))).alias("__vhi"),
+    # Only the values of at most two buckets per group are ranked, equal ones as one row.
+    rows = x.join(want, [*group, "__b"], "inner").groupBy(*want.columns, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    upto = F.sum("__n").over(Window.partitionBy(*group, "__b").orderBy("__v"))
+    rows = rows.withColumn("__end", c("__before") + upto)
+    holds = lambda rank: (c(rank) < c("__end")) & (c(rank) >= c("__end") - c("__n"))
+    agg = rows.groupBy(*group).agg(
+        F.max(F.when(holds("__lo"), c("__v"))).alias("__vlo"),
+        F.max(F.when(holds("__hi"), c("__v"))).alias("__vhi"),
         F.first("__pos").alias("__pos"), F.first("__lo").alias("__lo"))
     return agg.select(*group, (c("__vlo") + (c("__pos") - c("__lo")) * (c("__vhi") - c("__vlo"))).alias(out))

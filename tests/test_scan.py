@@ -91,7 +91,7 @@ def test_exact_quantile_matches_numpy(spark):
     from pathframe.operators.quantiles import exact_quantile
     rng = np.random.default_rng(2)
     rows = [(g, float(v)) for g in range(4) for v in rng.exponential(50.0, 10 + 37 * g)]
-    rows += [(9, 5.0), (9, 5.0), (9, 5.5)]
+    rows += [(9, 5.0), (9, 5.0), (9, 5.5), *[(10, 1.0)] * 500, *[(10, 1.25)] * 499]
     df = spark.createDataFrame(rows, "g int, v double")
     for q in (0.5, 0.95, 0.0, 1.0):
         got = {r["g"]: r["quantile"] for r in exact_quantile(df, ["g"], "v", q, width=3.0).collect()}
