@@ -30,25 +30,33 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import stored
-from .text_hashes import shingle_sets
+from .text_hashes import run_hashes, shingle_sets
 
 _CELL_BITS = 16
 #: Values that every class lists, out of how many of its smallest, if at most so many classes have them there.
 _SHORT, _TRIED, _FEW = 10, 24, 64
 
 
-def least_shared(size: int, k: int, threshold: float, deviations: float = 5.0) -> int:
-    """Retained values that a set of ``size`` shares with any set over the threshold.
+def shared_runs(k: int, threshold: float, chance: float = 1e-6) -> np.ndarray:
+    """At n: how many neighbours in sorted order a set of n values shares with any set over the threshold.
 
-    Exact while the union fits the sketch.  Beyond, the k smallest of the union
-    are a draw without replacement, whose shared part falls ``deviations``
-    standard deviations short with a chance of about 3e-7.
+    A union of u values has at most (1 - threshold) u that only one set holds;
+    they leave a stretch of shared ones at least as long as an even division.
+    Beyond ``k`` values, at the last place, only the k smallest of the union
+    are seen: there it is the longest run that is absent with at most ``chance``.
     """
-    union = size / threshold
-    if union <= k:
-        return math.ceil(threshold * size - 1e-9)
-    spread = math.sqrt(k * threshold * (1 - threshold) * (union - k) / (union - 1))
-    return min(math.ceil(threshold * size - 1e-9), math.floor(threshold * k - deviations * spread))
+    union = np.arange(k + 1)
+    alone = np.floor((1 - threshold) * union + 1e-9).astype(np.int64)
+    runs = -(-(union - alone) // (alone + 1))
+
+    def absent(length: int) -> float:
+        without = [1.0] * length + [1 - threshold ** length]
+        while len(without) <= k:
+            without.append(without[-1] - (1 - threshold) * threshold ** length * without[-length - 1])
+        return without[k]
+
+    runs[k] = max([1, *(n for n in range(1, int(runs[k]) + 1) if absent(n) <= chance)])
+    return np.minimum.accumulate(runs[::-1])[::-1]
 
 
 def _sketch_rows(batches, shingle: int, k: int) -> Iterator[pa.RecordBatch]:
@@ -77,38 +85,32 @@ def _uncommon(classes: DataFrame) -> DataFrame:
 
 
 def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """The values under which each class is found: its short list and, where that is not enough, its rarest values."""
+    """What each class is found under: its short list and, where that is not enough, runs of neighbouring values."""
+    runs = shared_runs(k, threshold)
     for batch in batches:
         rows = batch.column("sketch")
         values, stops = rows.flatten().to_numpy().view(np.uint64), rows.offsets.to_numpy() - rows.offsets[0].as_py()
         sizes, kept = batch.column("n_shingles").to_numpy(), np.diff(stops)
-        often = rarity[values >> np.uint64(64 - _CELL_BITS)]
         owner = np.repeat(np.arange(len(rows)), kept)
-        needed = np.array([min(n, k) - least_shared(n, k, threshold) + 1 for n in sizes.tolist()], np.int64)
-        uncommon = batch.column("uncommon").to_numpy()
-        enough = 4 * uncommon >= 3 * np.minimum(kept, _TRIED)
-        # Rarest first; a value of the short list may stand for all that two classes share.
-        order = np.lexsort((values, often, owner))
-        place = np.arange(len(order)) - stops[owner]
-        rare = (place < needed[owner]) & ~enough[owner]
-        # the member whose rarest values are the most common is the least edited one
-        typical = np.zeros(len(rows))
-        first = place < needed[owner]
-        np.add.at(typical, owner[first], np.log1p(often[order][first]))
-        typical /= np.maximum(needed, 1)
+        # edits bring rare values, so the member with the most common ones is the least edited
+        often = np.log1p(rarity[values >> np.uint64(64 - _CELL_BITS)])
+        typical = np.bincount(owner, often, len(rows)) / np.maximum(kept, 1)
         short = batch.column("short")
-        short_owner = np.repeat(np.arange(len(rows)), pc.list_value_length(short).to_numpy())
-        owners = np.concatenate((short_owner, owner[rare]))
-        listed = np.concatenate((short.flatten().to_numpy().view(np.uint64), values[order][rare]))
-        to_come = np.concatenate((kept[short_owner], (kept[owner] - place)[rare]))
-        once = np.lexsort((-to_come, listed, owners))
-        again = (np.diff(owners[once]) == 0) & (listed[once][1:] == listed[once][:-1])
-        once = once[np.concatenate(([True], ~again))[:len(once)]]
-        owner = owners[once]
+        owners = [np.repeat(np.arange(len(rows)), pc.list_value_length(short).to_numpy())]
+        listed = [short.flatten().to_numpy().view(np.uint64)]
+        open_ = 4 * batch.column("uncommon").to_numpy() < 3 * np.minimum(kept, _TRIED)
+        # a class and its smallest possible partner may count on runs of different lengths
+        own, partner = runs[np.minimum(sizes, k)], runs[np.minimum(np.ceil(threshold * sizes - 1e-9).astype(np.int64), k)]
+        for length in np.unique(runs[1:]).tolist():
+            first = np.arange(max(len(values) - length + 1, 0))
+            wanted = open_ & (own >= length) & (partner <= length)
+            first = first[wanted[owner[first]] & (owner[first] == owner[first + length - 1])]
+            owners.append(owner[first])
+            listed.append(run_hashes(values, first, length))
+        owner = np.concatenate(owners)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(listed[once].view(np.int64)), batch.column("set_id").take(pa.array(owner)),
-             pa.array(sizes[owner]), pa.array(typical[owner]), pa.array(to_come[once]), pa.array((kept - needed + 1)[owner])],
-            ["value", "set_id", "n_shingles", "typical", "to_come", "least"])
+            [pa.array(np.concatenate(listed).view(np.int64)), batch.column("set_id").take(pa.array(owner)),
+             pa.array(sizes[owner]), pa.array(typical[owner])], ["value", "set_id", "n_shingles", "typical"])
 
 
 def _estimates(batches, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -201,7 +203,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         {"short": F.coalesce("short", F.array().cast("array<long>")), "uncommon": F.coalesce("uncommon", F.lit(0))})
     listed = sought.mapInArrow(
         partial(_listed_values, rarity=rarity, k=k, threshold=threshold),
-        "value long, set_id long, n_shingles long, typical double, to_come long, least long")
+        "value long, set_id long, n_shingles long, typical double")
     listed = stored(listed, "listed-values")
     heads = (listed.groupBy("value").agg(F.max(F.struct("typical", "set_id")).alias("head"),
                                          F.count("value").alias("members")).where("members > 1"))
@@ -214,18 +216,13 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     roots = stored(connected_components(links), "first-groups")
 
     grouped = listed.join(roots, c("set_id") == c("node"), "left").select(
-        "value", "set_id", "n_shingles", "to_come", "least", F.coalesce("root", "set_id").alias("root"))
+        "value", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     open_lists = (grouped.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
                   .where("lo != hi").select("value"))
     grouped = stored(grouped.join(open_lists, "value", "leftsemi"), "open-lists")
     a, b = grouped.alias("a"), grouped.alias("b")
-    # at the rarest value that two classes share, all they can share is still to come
-    sharable = F.least("a.to_come", "b.to_come")
-    whole = (c("a.n_shingles") <= k) & (c("b.n_shingles") <= k)
-    enough = (sharable >= F.greatest("a.least", "b.least")) & (
-        ~whole | (sharable >= threshold / (1 + threshold) * (c("a.n_shingles") + c("b.n_shingles")) - 1e-6))
     rest = (a.join(b, (c("a.value") == c("b.value")) & (c("a.root") != c("b.root")) & (c("a.set_id") < c("b.set_id"))
-                   & enough & (c("a.n_shingles") >= threshold * c("b.n_shingles"))
+                   & (c("a.n_shingles") >= threshold * c("b.n_shingles"))
                    & (c("b.n_shingles") >= threshold * c("a.n_shingles")))
             .select(c("a.set_id").alias("a"), c("b.set_id").alias("b")).distinct()
             .join(to_head.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "leftanti"))
