@@ -76,6 +76,25 @@ def mixture(docs: DataFrame, weights: list[float], *, doc_id: str = "doc_id", te
     have size 0 and are in no slot.  The same rows give the same mix.
     """
     c = F.col
+    rows, sources = shuffled_sources(docs, weights, doc_id, text, source, total, max_repeats, slot_words, seed)
+    slots = schedule(sources.select("position", "slots")).join(
+        sources.select("position", "blocks", "words", "source_size"), "position")
+    slots = slots.withColumns({"pass": F.floor(c("rank") / c("blocks")), "block": c("rank") % c("blocks")}).withColumn(
+        "open", F.least(F.lit(slot_words), c("words") - c("pass") * c("source_size") - c("block") * slot_words))
+    cut = rows.where("size > 0").withColumn("block", F.explode(F.sequence(
+        F.floor(c("start") / slot_words), F.floor((c("start") + c("size") - 1) / slot_words))))
+    begin = F.greatest(c("start"), c("block") * slot_words)
+    end = F.least(c("start") + c("size"), c("block") * slot_words + c("open"))
+    pieces = slots.join(cut, ["position", "block"]).select(
+        "slot", "pass", "position", "start", "size", "row_key", (begin - c("start")).alias("from_word"),
+        (end - begin).alias("words")).where("words > 0")
+    return rows, sources, pieces
+
+
+def shuffled_sources(docs: DataFrame, weights: list[float], doc_id: str, text: str, source: str,
+                     total: float, max_repeats: float, slot_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The tables ``rows`` and ``sources`` of ``mixture``; the latter also has the ``words`` and ``slots`` of each source."""
+    c = F.col
     sized = stored(docs.select(c(doc_id).alias("doc_id"), c(source).alias("source"), count_words(c(text)).alias("size"),
                                F.xxhash64(F.lit(seed), doc_id, text).alias("row_key")), "document-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -94,31 +113,35 @@ def mixture(docs: DataFrame, weights: list[float], *, doc_id: str = "doc_id", te
     rows = stored(running_total(placed, "position", hash_bucket(c("row_key")),
                                 ["row_key", "doc_id"], c("size"), "start"),
                   "shuffled-documents")
-    slots = schedule(sources.select("position", "slots")).join(
-        sources.select("position", "blocks", "words", "source_size"), "position")
-    slots = slots.withColumns({"pass": F.floor(c("rank") / c("blocks")), "block": c("rank") % c("blocks")}).withColumn(
-        "open", F.least(F.lit(slot_words), c("words") - c("pass") * c("source_size") - c("block") * slot_words))
-    cut = rows.where("size > 0").withColumn("block", F.explode(F.sequence(
-        F.floor(c("start") / slot_words), F.floor((c("start") + c("size") - 1) / slot_words))))
-    begin = F.greatest(c("start"), c("block") * slot_words)
-    end = F.least(c("start") + c("size"), c("block") * slot_words + c("open"))
-    pieces = slots.join(cut, ["position", "block"]).select(
-        "slot", "pass", "position", "start", "size", "row_key", (begin - c("start")).alias("from_word"),
-        (end - begin).alias("words")).where("words > 0")
-    return rows, sources, pieces
+    return rows, sources
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], **options) -> DataFrame:
-    """``docs`` as the mix repeats them: a row for each pass that takes at least half of its words.
+def mixed_documents(docs: DataFrame, weights: list[float], *, doc_id: str = "doc_id", text: str = "text",
+                    source: str = "source", total: float = 1.5, max_repeats: float = 2.0, slot_words: int = 8192,
+                    seed: int = 0) -> DataFrame:
+    """``docs`` as ``mixture`` repeats them: a row for each pass that takes at least half of its words.
 
-    Columns stay as they are.  Equal rows share their repeats evenly.
-    Documents without words are in no mix.
+    Each source is passed in its shuffled order, so the number of whole passes
+    and the last document of the one left unfinished decide every document's
+    copies; texts stay where they are.  Columns stay as they are.  Equal rows
+    have equally many copies.  Documents without words are in no mix.
     """
-    _, _, pieces = mixture(docs, weights, **options)
-    doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
-    taken = pieces.groupBy("row_key", "start", "pass").agg(F.sum("words").alias("words"), F.first("size").alias("size"))
-    copies = taken.groupBy("row_key").agg(
-        F.round(F.sum((F.col("words") * 2 >= F.col("size")).cast("int")) / F.count_distinct("start")).cast("int").alias("__copies"))
-    key = F.xxhash64(F.lit(options.get("seed", 0)), docs[doc_id], docs[text])
-    return docs.join(copies, key == copies["row_key"]).where("__copies > 0").withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*[docs[c] for c in docs.columns])
+    c = F.col
+    rows, sources = shuffled_sources(docs, weights, doc_id, text, source, total, max_repeats, slot_words, seed)
+    sources = sources.where("source_size > 0").withColumn("whole", F.floor(c("words") / c("source_size")))
+    place = lambda key: F.struct(hash_bucket(key), key)
+    rest = c("words") - c("whole") * c("source_size")
+    begun = rows.where("size > 0").join(sources, "position").select(
+        "position", place(c("row_key")).alias("place"), (2 * (rest - c("start")) >= c("size")).alias("taken"))
+    last = begun.where("taken").groupBy("position").agg(F.max("place").alias("last"))
+    # of equal rows at that place, either all or none
+    last = begun.join(last, "position").where("place = last").groupBy("position", "last").agg(
+        (F.avg(c("taken").cast("int")) >= 0.5).alias("with_last"))
+    passes = stored(sources.join(last, "position", "left").select(
+        c("source").alias("__source"), "whole", "last", "with_last"), "source-passes")
+    at = place(F.xxhash64(F.lit(seed), docs[doc_id], docs[text]))
+    once_more = F.coalesce((at < c("last")) | ((at == c("last")) & c("with_last")), F.lit(False))
+    worded = docs.where(docs[text].rlike(r"[^\x20\x09-\x0D]"))
+    return worded.join(passes, worded[source].eqNullSafe(passes["__source"])).withColumn(
+        "__copy", F.explode(F.array_repeat(F.lit(0), (c("whole") + once_more.cast("int")).cast("int")))).select(
+        *[docs[name] for name in docs.columns])

@@ -74,6 +74,18 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixed_documents(docs.where("size(split(text, 'w')) = 1"), [3]).count() == 0
 
 
+@pytest.mark.parametrize("total", [0.4, 1.5, 1.9])
+def test_copies_are_the_passes_of_the_schedule(spark, total):
+    docs = documents(spark).dropDuplicates(["doc_id"])
+    rows, _, pieces = mixture(docs, [3, 1, 2], total=total, slot_words=64)
+    ids = {(r.position, r.start): (r.doc_id, r.size) for r in rows.where("size > 0").collect()}
+    words = Counter()
+    for r in pieces.collect():
+        words[(*ids[r.position, r.start], r["pass"])] += r.words
+    want = Counter(doc_id for (doc_id, size, _), n in words.items() if 2 * n >= size)
+    assert Counter(r.doc_id for r in mixed_documents(docs, [3, 1, 2], total=total).collect()) == want
+
+
 def test_changed_weights_move_rows_only_across_that_subtree(spark):
     ids = spark.range(20_000)
     at = lambda tree: {r.id: r.s for r in ids.select("id", shard_of(F.col("id"), tree).alias("s")).collect()}
