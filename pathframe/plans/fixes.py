@@ -47,16 +47,21 @@ def data_fixes(spark: SparkSession, tables: str) -> DataFrame:
 
 def import_fix_archive(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Read older CSV files, each by its own header, and write the usable fixes as clean points by date."""
+    fixes = archive_fixes(spark, tables)
+    write_by_date(fixes.where("usable").drop("usable").withColumn("date", F.to_date("time")),
+                  out or job_path(spark, "archive_points"), ("plate", "time"))
+    return fixes
+
+
+def archive_fixes(spark: SparkSession, tables: str) -> DataFrame:
+    """All fixes of the older CSV files, with parsed time and whether they are ``usable``."""
     c = F.col
     files = spark.read.parquet(f"{tables}/archive_files.parquet").where(c("path").endswith(DATA_FILE_SUFFIX))
     fixes = parse_fix_files(files.select("file_id", "content")).withColumn("time", parse_fix_time(c("time")))
     complete = c("latitude") != 0
     for name in ("plate", "longitude", "latitude", "time", "status"):
         complete = complete & c(name).isNotNull()
-    fixes = fixes.withColumn("usable", F.coalesce(complete, F.lit(False)))
-    write_by_date(fixes.where("usable").drop("usable").withColumn("date", F.to_date("time")),
-                  out or job_path(spark, "archive_points"), ("plate", "time"))
-    return fixes
+    return fixes.withColumn("usable", F.coalesce(complete, F.lit(False)))
 
 
 def convert_numeric_columns(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -111,6 +111,27 @@ def cross_entropy_loss(spark: SparkSession, tables: str, model_id: str = "gru_sm
     return s.agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss"))
 
 
+def predict_taxi_day_drivers(spark: SparkSession, tables: str, model_id: str = "gru_small_v2") -> DataFrame:
+    """Who drove each known taxi on each day, by all trajectories of the day together.
+
+    Each trajectory adds its log-probability of every driver, whatever its
+    length.  ``same_driver`` is false where someone other than the taxi's own
+    driver seems to have been at the wheel.
+    """
+    c = F.col
+    labels = stored_model(spark, tables, model_id).labels
+    scored = scored_trajectories(spark, tables, model_id, known_only=True)
+    days = scored.groupBy("plate", "date").agg(
+        F.count(F.lit(1)).alias("n_trajectories"),
+        F.array(*[F.sum(-cross_entropy(c("logits"), F.lit(i))) for i in range(len(labels))]).alias("sums"))
+    best = F.array_max("sums")
+    others = F.aggregate("sums", F.lit(0.0), lambda total, x: total + F.exp(x - best))
+    names = F.array(*[F.lit(int(v)).cast("long") for v in labels])
+    return days.withColumns({"driver": F.get(names, (F.array_position("sums", best) - 1).cast("int")),
+                             "probability": 1 / others}).select(
+        "plate", "date", "n_trajectories", "driver", "probability", (c("driver") == c("plate")).alias("same_driver"))
+
+
 def feature_importance(spark: SparkSession, tables: str, model_id: str = "gru_small_v2", seed: int = 42) -> DataFrame:
     """Held-out accuracy and loss when one feature at a time is replaced by its median.
 

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_by_date(df: DataFrame, path: str, order=(), *, date: str = "date") -> None:
-    """Overwrite ``path`` with one folder per date.
+def write_by_date(df: DataFrame, path: str, order=(), *, date: str = "date", keep_others: bool = False) -> None:
+    """Overwrite ``path`` with one folder per date; with ``keep_others``, only the folders of dates in ``df``.
 
     Rows are range-partitioned on (date, *order) first, so each task writes
     a contiguous slice and a date spreads over few files; the extra columns
     let a very busy date be split across tasks.
     """
     (df.repartitionByRange(F.col(date), *[F.col(c) for c in order])
-       .write.mode("overwrite").partitionBy(date).parquet(path))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+       .partitionBy(date).parquet(path))
 
 
 def read_by_date(spark: SparkSession, path: str, schema, columns, day: dt.date | str | None = None) -> DataFrame:
