@@ -32,11 +32,25 @@ from .components import connected_components
 from .storage import stored
 from .text_hashes import run_hashes, shingle_sets
 
-_CELL_BITS = 16
+_CELL_BITS = 18
 #: Values that every class lists, out of how many of its smallest, if at most so many classes have them there.
 _SHORT, _TRIED, _FEW = 10, 24, 64
 
 
+def least_shared(size: int, k: int, threshold: float, deviations: float = 5.0) -> int:
+    """Retained values that a set of ``size`` shares with any set over the threshold.
+
+    Exact while the union fits the sketch.  Beyond, the k smallest of the union
+    are a draw without replacement, whose shared part falls ``deviations``
+    standard deviations short with a chance of about 3e-7.
+    """
+    union = size / threshold
+    if union <= k:
+        return math.ceil(threshold * size - 1e-9)
+    spread = math.sqrt(k * threshold * (1 - threshold) * (union - k) / (union - 1))
+    return min(math.ceil(threshold * size - 1e-9), math.floor(threshold * k - deviations * spread))
+
+
 def shared_runs(k: int, threshold: float, chance: float = 1e-6) -> np.ndarray:
     """At n: how many neighbours in sorted order a set of n values shares with any set over the threshold.
 
@@ -85,20 +99,31 @@ def _uncommon(classes: DataFrame) -> DataFrame:
 
 
 def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """What each class is found under: its short list and, where that is not enough, runs of neighbouring values."""
+    """What each class is found under: its short list and, where that is not enough, rare values or runs of neighbours."""
     runs = shared_runs(k, threshold)
+    usual = float(np.median(rarity))
+    common = usual + 6 * math.sqrt(usual) + _FEW
     for batch in batches:
         rows = batch.column("sketch")
         values, stops = rows.flatten().to_numpy().view(np.uint64), rows.offsets.to_numpy() - rows.offsets[0].as_py()
         sizes, kept = batch.column("n_shingles").to_numpy(), np.diff(stops)
         owner = np.repeat(np.arange(len(rows)), kept)
         # edits bring rare values, so the member with the most common ones is the least edited
-        often = np.log1p(rarity[values >> np.uint64(64 - _CELL_BITS)])
-        typical = np.bincount(owner, often, len(rows)) / np.maximum(kept, 1)
+        often = rarity[values >> np.uint64(64 - _CELL_BITS)]
+        typical = np.bincount(owner, np.log1p(often), len(rows)) / np.maximum(kept, 1)
         short = batch.column("short")
         owners = [np.repeat(np.arange(len(rows)), pc.list_value_length(short).to_numpy())]
         listed = [short.flatten().to_numpy().view(np.uint64)]
         open_ = 4 * batch.column("uncommon").to_numpy() < 3 * np.minimum(kept, _TRIED)
+        # Two classes over the threshold both have the rarest value they share among their ``needed`` rarest.
+        needed = np.array([min(n, k) - least_shared(n, k, threshold) + 1 for n in sizes.tolist()], np.int64)
+        order = np.lexsort((values, often, owner))
+        order = order[np.arange(len(order)) - stops[owner] < needed[owner]]
+        rare = often[order] <= common
+        owners.append(owner[order][rare & open_[owner[order]]])
+        listed.append(values[order][rare & open_[owner[order]]])
+        # Where some of these are common, they are left out, and runs bring such classes together.
+        open_ &= np.bincount(owner[order], ~rare, len(rows)) > 0
         # a class and its smallest possible partner may count on runs of different lengths
         own, partner = runs[np.minimum(sizes, k)], runs[np.minimum(np.ceil(threshold * sizes - 1e-9).astype(np.int64), k)]
         for length in np.unique(runs[1:]).tolist():
@@ -107,9 +132,13 @@ def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Ite
             first = first[wanted[owner[first]] & (owner[first] == owner[first + length - 1])]
             owners.append(owner[first])
             listed.append(run_hashes(values, first, length))
-        owner = np.concatenate(owners)
+        owner, found = np.concatenate(owners), np.concatenate(listed)
+        once = np.lexsort((found, owner))
+        again = (np.diff(owner[once]) == 0) & (found[once][1:] == found[once][:-1])
+        once = once[np.concatenate(([True], ~again))[:len(once)]]
+        owner = owner[once]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(listed).view(np.int64)), batch.column("set_id").take(pa.array(owner)),
+            [pa.array(found[once].view(np.int64)), batch.column("set_id").take(pa.array(owner)),
              pa.array(sizes[owner]), pa.array(typical[owner])], ["value", "set_id", "n_shingles", "typical"])
 
 
@@ -196,9 +225,9 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
 
     # how often values occur, by their leading bits: a table of fixed size that covers every class
     cells = (classes.select(F.explode("sketch").alias("value"))
-             .groupBy(F.shiftrightunsigned("value", 64 - _CELL_BITS).cast("int").alias("cell")).count().toPandas())
-    rarity = np.zeros(1 << _CELL_BITS, np.int64)
-    rarity[cells["cell"].to_numpy(np.int64)] = cells["count"].to_numpy(np.int64)
+             .groupBy(F.shiftrightunsigned("value", 64 - _CELL_BITS).cast("int").alias("cell")).count().toArrow())
+    rarity = np.zeros(1 << _CELL_BITS, np.int32)
+    rarity[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     sought = classes.select("sketch", "set_id", "n_shingles").join(_uncommon(classes), "set_id", "left").withColumns(
         {"short": F.coalesce("short", F.array().cast("array<long>")), "uncommon": F.coalesce("uncommon", F.lit(0))})
     listed = sought.mapInArrow(
