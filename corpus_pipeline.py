@@ -29,8 +29,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights."""
-    return mixing.mixed_documents(docs, jobs.SOURCE_WEIGHTS)
+    """Repeat or leave out documents so that the sources reach their weights, and add each one's ``slot`` in the mix."""
+    return mixing.mixed_documents(docs, jobs.SOURCE_WEIGHTS, slot="slot")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

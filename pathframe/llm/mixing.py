@@ -116,18 +116,38 @@ def shuffled_sources(docs: DataFrame, weights: list[float], doc_id: str, text: s
     return rows, sources
 
 
+def first_slots(rows: DataFrame, sources: DataFrame, slot_words: int, bits: int = 12) -> DataFrame:
+    """The slots in which documents begin, for ranges of their keys.
+
+    One row per source, leading ``bits`` of ``row_key`` and block: documents with
+    ``after_key`` < row_key <= ``to_key`` begin in ``first_slots``, one slot for each pass.
+    Its size is that of the schedule, whatever the number of documents.
+    """
+    c = F.col
+    blocks = rows.where("size > 0").groupBy("position", hash_bucket(c("row_key"), bits).alias("bucket"), F.floor(
+        c("start") / slot_words).alias("block")).agg(F.max("row_key").alias("to_key"))
+    blocks = blocks.withColumn("after_key", F.lag("to_key").over(Window.partitionBy("position", "bucket").orderBy("block")))
+    slots = schedule(sources.select("position", "slots")).join(sources.select("position", "blocks"), "position")
+    # slots of a source stand in the order of its passes; a block has one in each
+    slots = slots.groupBy("position", (c("rank") % c("blocks")).alias("block")).agg(
+        F.sort_array(F.collect_list("slot")).alias("first_slots"))
+    return blocks.join(slots, ["position", "block"]).drop("block")
+
+
 def mixed_documents(docs: DataFrame, weights: list[float], *, doc_id: str = "doc_id", text: str = "text",
                     source: str = "source", total: float = 1.5, max_repeats: float = 2.0, slot_words: int = 8192,
-                    seed: int = 0) -> DataFrame:
-    """``docs`` as ``mixture`` repeats them: a row for each pass that takes at least half of its words.
+                    seed: int = 0, slot: str | None = None) -> DataFrame:
+    """``docs`` as ``mixture`` schedules them: a row for each pass that takes at least half of its words.
 
     Each source is passed in its shuffled order, so the number of whole passes
     and the last document of the one left unfinished decide every document's
-    copies; texts stay where they are.  Columns stay as they are.  Equal rows
-    have equally many copies.  Documents without words are in no mix.
+    copies; texts stay where they are.  Columns stay as they are; ``slot`` names one more
+    for the slot of the mix in which the copy begins.  Read in that order, every stretch holds
+    the sources near their shares.  Equal rows have equally many copies.  Documents without words are in no mix.
     """
     c = F.col
     rows, sources = shuffled_sources(docs, weights, doc_id, text, source, total, max_repeats, slot_words, seed)
+    begins = stored(first_slots(rows, sources, slot_words), "first-slots")
     sources = sources.where("source_size > 0").withColumn("whole", F.floor(c("words") / c("source_size")))
     place = lambda key: F.struct(hash_bucket(key), key)
     rest = c("words") - c("whole") * c("source_size")
@@ -138,10 +158,15 @@ def mixed_documents(docs: DataFrame, weights: list[float], *, doc_id: str = "doc
     last = begun.join(last, "position").where("place = last").groupBy("position", "last").agg(
         (F.avg(c("taken").cast("int")) >= 0.5).alias("with_last"))
     passes = stored(sources.join(last, "position", "left").select(
-        c("source").alias("__source"), "whole", "last", "with_last"), "source-passes")
-    at = place(F.xxhash64(F.lit(seed), docs[doc_id], docs[text]))
-    once_more = F.coalesce((at < c("last")) | ((at == c("last")) & c("with_last")), F.lit(False))
-    worded = docs.where(docs[text].rlike(r"[^\x20\x09-\x0D]"))
-    return worded.join(passes, worded[source].eqNullSafe(passes["__source"])).withColumn(
-        "__copy", F.explode(F.array_repeat(F.lit(0), (c("whole") + once_more.cast("int")).cast("int")))).select(
-        *[docs[name] for name in docs.columns])
+        c("source").alias("__source"), c("position").alias("__position"), "whole", "last", "with_last"), "source-passes")
+    begins = begins.select(*[c(name).alias(f"__{name}") for name in begins.columns])
+    key = F.xxhash64(F.lit(seed), docs[doc_id], docs[text])
+    once_more = F.coalesce((place(c("__key")) < c("last")) | ((place(c("__key")) == c("last")) & c("with_last")), F.lit(False))
+    worded = docs.where(docs[text].rlike(r"[^\x20\x09-\x0D]")).withColumn("__key", key)
+    copies = worded.join(F.broadcast(passes), worded[source].eqNullSafe(passes["__source"])).withColumn(
+        "__copies", (c("whole") + once_more.cast("int")).cast("int")).withColumn("__at", hash_bucket(c("__key"), 12))
+    begun_in = (copies["__position"] == begins["__position"]) & (c("__at") == c("__bucket")) & (
+        c("__key") <= c("__to_key")) & (c("__after_key").isNull() | (c("__key") > c("__after_key")))
+    return copies.join(F.broadcast(begins), begun_in).withColumn(
+        "__slot", F.explode(F.slice("__first_slots", F.lit(1), c("__copies")))).select(
+        *[docs[name] for name in docs.columns], *([c("__slot").alias(slot)] if slot else []))

@@ -86,6 +86,23 @@ def test_copies_are_the_passes_of_the_schedule(spark, total):
     assert Counter(r.doc_id for r in mixed_documents(docs, [3, 1, 2], total=total).collect()) == want
 
 
+@pytest.mark.parametrize("total", [0.4, 1.9])
+def test_copies_begin_in_their_slots_of_the_schedule(spark, total):
+    docs = documents(spark).dropDuplicates(["doc_id"])
+    rows, _, pieces = mixture(docs, [3, 1, 2], total=total, slot_words=64)
+    ids = {(r.position, r.start): (r.doc_id, r.size) for r in rows.where("size > 0").collect()}
+    words, begins = Counter(), {}
+    for r in pieces.collect():
+        copy = (*ids[r.position, r.start], r["pass"])
+        words[copy] += r.words
+        if r.from_word == 0:
+            begins[copy] = r.slot
+    want = Counter((copy[0], begins[copy]) for copy, n in words.items() if 2 * n >= copy[1])
+    mixed = mixed_documents(docs, [3, 1, 2], total=total, slot_words=64, slot="slot")
+    assert mixed.columns == [*docs.columns, "slot"]
+    assert Counter((r.doc_id, r.slot) for r in mixed.collect()) == want
+
+
 def test_changed_weights_move_rows_only_across_that_subtree(spark):
     ids = spark.range(20_000)
     at = lambda tree: {r.id: r.s for r in ids.select("id", shard_of(F.col("id"), tree).alias("s")).collect()}

@@ -121,5 +121,5 @@ def test_pipeline_over_the_smallest_tables(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     out = corpus_pipeline.run(spark, tables)
-    assert out.columns == [*docs.columns, "shard"]
+    assert out.columns == [*docs.columns, "slot", "shard"]
     assert 0 < out.select("doc_id").distinct().count() < docs.count()
