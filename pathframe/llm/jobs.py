@@ -103,9 +103,8 @@ def token_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_relevance(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document by how much more it reads like the texts labelled as good than like all texts."""
-    labels = read(spark, tables, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("__target"))
-    docs = read(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return relevance.score_relevance(docs, F.coalesce("__target", F.lit(False))).drop("__target")
+    good = read(spark, tables, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality = 1")
+    return relevance.score_relevance(read(spark, tables, "documents").select("doc_id", "text"), good)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,25 +4,22 @@ A target and a background model count words and word pairs, with the same
 smoothing, so a text's loss under one less its loss under the other only tells
 which texts it resembles.
 
-The counts have no size limit.  Texts are scored in blocks of some megabytes.
-Each block counts its own words and pairs and sends every distinct one once to
-the range of hashes that adds it up over all blocks; the totals return in the
-same order, without the hashes.
+The counts have no size limit.  Texts are dealt by their ids into blocks of some
+megabytes, in one shuffle that counting and scoring share.  Each block counts its
+own words and pairs and sends every distinct one once to the range of hashes that
+adds it up over all blocks; the totals return in the same order, without the hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
 from .text_hashes import mix, text_groups, word_bounds, word_hashes
 
 BLOCK_BYTES = 16 << 20
@@ -30,15 +27,22 @@ _U = np.uint64
 _SUMS = ["words", "target_words", "distinct"]
 
 
-def _blocks(batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Number the blocks of a task's texts, by their bytes."""
-    base, done = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = done + np.cumsum(size)
-        done = int(ends[-1]) if len(ends) else done
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), pa.array(base + (ends - size) // block_bytes)],
-                                         [*batch.schema.names, "bytes", "block"])
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers as planes: all lowest bytes, then all second ones, and so on, as far as any is set.
+
+    High bytes are mostly equal, so a shuffle compresses them well.
+    """
+    values = np.ascontiguousarray(values).view(_U)
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(data.as_buffer(), np.uint8)
+    planes = data[1:].reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :len(planes)] = planes.T
+    return values.view(np.int64)[:, 0]
 
 
 def _grams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,48 +70,36 @@ def _counted(sizes, words, pairs, target) -> tuple[np.ndarray, np.ndarray, np.nd
     return grams, np.bincount(at, minlength=len(grams)), np.bincount(at[chosen], minlength=len(grams)), at
 
 
-def _lists(offsets, *values) -> list[pa.Array]:
-    return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(v)) for v in values]
-
-
-def _block_counts(batches, bits: int) -> Iterator[pa.RecordBatch]:
-    """The counts of each block, a row for each range of hashes."""
-    def counts(block, held):
-        rows = pa.Table.from_batches(held)
-        sizes, words, _, pairs = _grams(rows["text"])
-        grams, n, in_target, _ = _counted(sizes, words, pairs, rows["target"].to_numpy())
-        edges = np.searchsorted(grams, np.arange(1 << bits, dtype=_U) << _U(64 - bits)) if bits else np.zeros(1, np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(pa.scalar(block, pa.int64()), 1 << bits), pa.array(np.arange(1 << bits)),
-             *_lists(np.append(edges, len(grams)), grams.view(np.int64), n, in_target)],
-            ["block", "range", "grams", "n", "in_target"])
-
-    last, held = None, []
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-        for a, b in zip(edges[:-1], edges[1:]):
-            if a == b:
-                continue
-            if held and blocks[a] != last:
-                yield counts(last, held)
-                held = []
-            last = int(blocks[a])
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield counts(last, held)
+def _pieces(edges, *values) -> list[pa.Array]:
+    """Each of ``values`` cut at ``edges``, every piece packed."""
+    return [pa.array([_packed(v[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()) for v in values]
+
+
+def _block_counts(rows: pa.Table, bits: int) -> pa.Table:
+    """The counts of one block, a row for each range of hashes; the sorted hashes go as steps from one to the next."""
+    sizes, words, _, pairs = _grams(rows["text"])
+    grams, n, in_target, _ = _counted(sizes, words, pairs, rows["target"].to_numpy())
+    edges = np.searchsorted(grams, np.arange(1 << bits, dtype=_U) << _U(64 - bits)) if bits else np.zeros(1, np.int64)
+    edges = np.append(edges, len(grams))
+    first = np.zeros(len(grams), bool)
+    first[edges[:-1][edges[:-1] < edges[1:]]] = True
+    steps = np.where(first, _U(0), np.diff(grams, prepend=_U(0)))
+    starts = np.append(grams, _U(0))[edges[:-1]].view(np.int64)
+    return pa.table([pa.repeat(rows["block"][0], 1 << bits), pa.array(np.arange(1 << bits)), pa.array(starts),
+                     *_pieces(edges, steps, n, in_target)], ["block", "range", "start", "steps", "n", "in_target"])
 
 
 def _totals(rows: pa.Table) -> pa.Table:
     """Add up one range over all blocks; each block gets the totals in the order of its own words and pairs, and the range's sums."""
-    lists = [rows[name].combine_chunks() for name in ("grams", "n", "in_target")]
-    grams, n, in_target = (x.flatten().to_numpy() for x in lists)
-    offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(lists[0]).to_numpy())))
-    distinct, at = np.unique(grams.view(_U), return_inverse=True)
-    total, target_total = (np.bincount(at, x, len(distinct)).astype(np.int64) for x in (n, in_target))
+    grams = [_U(start) + np.cumsum(_unpacked(steps).view(_U), dtype=_U)
+             for start, steps in zip(rows["start"].to_numpy().view(_U), rows["steps"])]
+    edges = np.cumsum([0, *map(len, grams)])
+    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+    total, target_total = (np.bincount(at, np.concatenate([_unpacked(x) for x in rows[name]]), len(distinct)).astype(np.int64)
+                           for name in ("n", "in_target"))
     word = (distinct & _U(1)).astype(bool)
     sums = [total[word].sum(), target_total[word].sum(), word.sum()]
-    return pa.table([rows["block"], rows["range"], *_lists(offsets, total[at], target_total[at]),
+    return pa.table([rows["block"], rows["range"], *_pieces(edges, total[at], target_total[at]),
                      *(pa.repeat(pa.scalar(int(x), pa.int64()), len(rows)) for x in sums)],
                     ["block", "range", "n", "in_target", *_SUMS])
 
@@ -136,7 +128,7 @@ def _scores(texts: pa.Table, counts: pa.Table, pair_share: float) -> pa.Table:
     distinct, later = pc.sum(counts["distinct"]).as_py() or 0, previous != 0
     less = np.zeros(len(words))
     for name, all_words, sign, part in (("in_target", "target_words", 1, target), ("n", "words", -1, np.ones(len(sizes), bool))):
-        n = np.concatenate((counts[name].combine_chunks().flatten().to_numpy(), [0]))
+        n = np.concatenate([*map(_unpacked, counts[name]), [0]])
         own = part[owner]  # whether the model has learned from the text itself
         word, pair = n[of_word] - own * own_word, n[of_pair] - own * own_pair
         context = np.where(later, np.concatenate(([0], word))[:len(word)], 0)
@@ -148,28 +140,47 @@ def _scores(texts: pa.Table, counts: pa.Table, pair_share: float) -> pa.Table:
     return pa.table([texts["row"], pa.array(sizes), pa.array(score, mask=sizes == 0)], ["row", "n_words", "relevance"])
 
 
-def score_relevance(docs: DataFrame, target: Column, *, text: str = "text", pair_share: float = 0.7,
-                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _dealt(rows: DataFrame, target: Column | DataFrame, blocks: int) -> DataFrame:
+    """``rows`` (id, row, text) with ``target``, shuffled into blocks by their ids, equal ids together."""
+    c = F.col
+    block = F.pmod(F.when(c("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(blocks))
+    if isinstance(target, Column):
+        return rows.withColumn("block", block).repartition("block")
+    ids = target.select(c(target.columns[0]).cast(rows.schema["id"].dataType).alias("id"), F.lit(True).alias("target"))
+    rows = rows.drop("target").unionByName(ids.where("id is not null"), allowMissingColumns=True)
+    marked = F.max("target").over(Window.partitionBy("block", "id"))
+    return rows.withColumn("block", block).repartition("block").withColumn(
+        "target", F.coalesce(marked, F.lit(False))).where("row is not null")
+
+
+def score_relevance(docs: DataFrame, target: Column | DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                    pair_share: float = 0.7, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` without the text, with ``n_words`` and ``relevance``: mean loss per word under the target less the background model.
 
-    ``target`` marks the rows whose texts make the target model; all texts make
+    ``target`` marks the rows whose texts make the target model, or is a table
+    whose first column lists their ids, which saves a join with the texts; all texts make
     the background.  A text's own words and pairs are left out of both models
     when it is scored, so its mark does not show in its score.  Lower is closer to the target.  Every word and word pair
-    of every text has its own count; ``block_bytes`` of text are scored at a
+    of every text has its own count; about ``block_bytes`` of text are scored at a
     time and do not change the result.  Texts that are null or have no words
-    score null.  Columns named as the new ones are replaced.
+    score null.  Columns named as the new ones are replaced.  ``docs`` may be
+    read more than once and must give the same rows each time.
     """
     kept = [c for c in docs.columns if c not in ("n_words", "relevance")]
-    packed = docs.select(F.struct(*[F.col(c) for c in kept if c != text] or [F.lit(0)]).alias("row"),
-                         F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    row = f"row {packed.schema['row'].dataType.simpleString()}"
-    texts = stored(packed.mapInArrow(partial(_blocks, block_bytes=block_bytes),
-                                     f"{row}, text string, target boolean, bytes long, block long"), "relevance-texts")
-    size = texts.agg(F.sum("bytes")).first()[0] or 0
-    lists = "grams array<long>, n array<long>, in_target array<long>"
-    counts = texts.select("block", "text", "target").mapInArrow(
-        partial(_block_counts, bits=(size // block_bytes).bit_length()), f"block long, range long, {lists}")
+    marked = F.coalesce(target, F.lit(False)) if isinstance(target, Column) else F.lit(False)
+    rows = docs.select(F.col(doc_id).alias("id"), F.struct(*[F.col(c) for c in kept if c != text] or [F.lit(0)]).alias("row"),
+                       F.col(text).alias("text"), marked.alias("target"))
+    row = f"row {rows.schema['row'].dataType.simpleString()}"
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    texts = _dealt(rows, target, 1 + size // block_bytes).select("block", "row", "text", "target")
+    bits = (size // block_bytes).bit_length()
+
+    def counted(rows: pa.Table) -> pa.Table:
+        return _block_counts(rows, bits)
+
+    counts = texts.groupBy("block").applyInArrow(
+        counted, "block long, range long, start long, steps binary, n binary, in_target binary")
     totals = counts.groupBy("range").applyInArrow(
-        _totals, "block long, range long, n array<long>, in_target array<long>, " + ", ".join(f"{name} long" for name in _SUMS))
-    return texts.select("block", "row", "text", "target").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        _totals, "block long, range long, n binary, in_target binary, " + ", ".join(f"{name} long" for name in _SUMS))
+    return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         partial(_scores, pair_share=pair_share), f"{row}, n_words long, relevance double").select("row.*", "n_words", "relevance")

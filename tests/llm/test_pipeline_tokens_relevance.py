@@ -107,6 +107,18 @@ def test_every_word_and_pair_has_its_own_count(spark):
             assert abs(got[i] - want) < 1e-9
 
 
+def test_targets_by_id_share_one_shuffle_of_the_texts(spark):
+    rows = [(i, f"w{i % 7} w{i % 5} w{i % 3} common", i % 4 == 0) for i in range(200)] + [(None, "w1 w2", False), (3, "w1 w9", False)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    ids = spark.createDataFrame([(str(i),) for i in range(0, 200, 4)] * 2 + [(None,), ("999",)], "id string")
+    found = [sorted(((r.doc_id, r.n_words, round(r.relevance, 9)) for r in x.collect()), key=str)
+             for x in (score_relevance(df, df.good, block_bytes=500), score_relevance(df, ids, block_bytes=500))]
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    scored = score_relevance(df, ids)
+    scored.collect()
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_stay_once(spark):
     text = "the same six words once more"
     rows = [(3, text, "k"), (3, text, "k"), (5, text, "k"), (None, "other text", "k"), (None, None, "k"), (7, None, "k")]
