@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .byte_planes import hash_ranges, hashes_of, pieces, unpacked
 from .text_hashes import mix, text_groups, word_bounds, word_hashes
 
 BLOCK_BYTES = 16 << 20
@@ -27,24 +28,6 @@ _U = np.uint64
 _SUMS = ["words", "target_words", "distinct"]
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers as planes: all lowest bytes, then all second ones, and so on, as far as any is set.
-
-    High bytes are mostly equal, so a shuffle compresses them well.
-    """
-    values = np.ascontiguousarray(values).view(_U)
-    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def _unpacked(data: pa.Scalar) -> np.ndarray:
-    data = np.frombuffer(data.as_buffer(), np.uint8)
-    planes = data[1:].reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, :len(planes)] = planes.T
-    return values.view(np.int64)[:, 0]
-
-
 def _grams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Number of words of each text; each word, the word before it (0 for a text's first) and their pair.
 
@@ -70,36 +53,23 @@ def _counted(sizes, words, pairs, target) -> tuple[np.ndarray, np.ndarray, np.nd
     return grams, np.bincount(at, minlength=len(grams)), np.bincount(at[chosen], minlength=len(grams)), at
 
 
-def _pieces(edges, *values) -> list[pa.Array]:
-    """Each of ``values`` cut at ``edges``, every piece packed."""
-    return [pa.array([_packed(v[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()) for v in values]
-
-
 def _block_counts(rows: pa.Table, bits: int) -> pa.Table:
-    """The counts of one block, a row for each range of hashes; the sorted hashes go as steps from one to the next."""
+    """The counts of one block, a row for each range of hashes."""
     sizes, words, _, pairs = _grams(rows["text"])
     grams, n, in_target, _ = _counted(sizes, words, pairs, rows["target"].to_numpy())
-    edges = np.searchsorted(grams, np.arange(1 << bits, dtype=_U) << _U(64 - bits)) if bits else np.zeros(1, np.int64)
-    edges = np.append(edges, len(grams))
-    first = np.zeros(len(grams), bool)
-    first[edges[:-1][edges[:-1] < edges[1:]]] = True
-    steps = np.where(first, _U(0), np.diff(grams, prepend=_U(0)))
-    starts = np.append(grams, _U(0))[edges[:-1]].view(np.int64)
-    return pa.table([pa.repeat(rows["block"][0], 1 << bits), pa.array(np.arange(1 << bits)), pa.array(starts),
-                     *_pieces(edges, steps, n, in_target)], ["block", "range", "start", "steps", "n", "in_target"])
+    return hash_ranges(rows["block"][0], grams, bits, n=n, in_target=in_target)
 
 
 def _totals(rows: pa.Table) -> pa.Table:
     """Add up one range over all blocks; each block gets the totals in the order of its own words and pairs, and the range's sums."""
-    grams = [_U(start) + np.cumsum(_unpacked(steps).view(_U), dtype=_U)
-             for start, steps in zip(rows["start"].to_numpy().view(_U), rows["steps"])]
+    grams = hashes_of(rows)
     edges = np.cumsum([0, *map(len, grams)])
     distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
-    total, target_total = (np.bincount(at, np.concatenate([_unpacked(x) for x in rows[name]]), len(distinct)).astype(np.int64)
+    total, target_total = (np.bincount(at, np.concatenate([unpacked(x) for x in rows[name]]), len(distinct)).astype(np.int64)
                            for name in ("n", "in_target"))
     word = (distinct & _U(1)).astype(bool)
     sums = [total[word].sum(), target_total[word].sum(), word.sum()]
-    return pa.table([rows["block"], rows["range"], *_pieces(edges, total[at], target_total[at]),
+    return pa.table([rows["block"], rows["range"], *pieces(edges, total[at], target_total[at]),
                      *(pa.repeat(pa.scalar(int(x), pa.int64()), len(rows)) for x in sums)],
                     ["block", "range", "n", "in_target", *_SUMS])
 
@@ -128,7 +98,7 @@ def _scores(texts: pa.Table, counts: pa.Table, pair_share: float) -> pa.Table:
     distinct, later = pc.sum(counts["distinct"]).as_py() or 0, previous != 0
     less = np.zeros(len(words))
     for name, all_words, sign, part in (("in_target", "target_words", 1, target), ("n", "words", -1, np.ones(len(sizes), bool))):
-        n = np.concatenate([*map(_unpacked, counts[name]), [0]])
+        n = np.concatenate([*map(unpacked, counts[name]), [0]])
         own = part[owner]  # whether the model has learned from the text itself
         word, pair = n[of_word] - own * own_word, n[of_pair] - own * own_pair
         context = np.where(later, np.concatenate(([0], word))[:len(word)], 0)

@@ -8,6 +8,10 @@ the part named by its smallest ``GRAM``-byte hash, so equal strings meet, and
 only parts with more than one source are sorted.  A large part is sorted in
 pieces, and the first copy of each string in a piece is then compared with
 those of the other pieces.
+
+Texts are dealt into blocks of some megabytes in one shuffle, which all steps
+share.  To learn which parts have several sources, a block sends the hashes of
+its parts, packed, to the ranges of hashes that count them over all blocks.
 """
 
 from __future__ import annotations
@@ -21,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .byte_planes import hash_ranges, hashes_of, pieces, unpacked
 from .text_hashes import mix, power_tables
 
 GRAM = 32
 PIECE_ROWS = 4096
+BLOCK_BYTES = 8 << 20
 _PART_BYTES = 8 << 20
 _U = np.uint64
 
@@ -45,19 +50,51 @@ def _parts(data: np.ndarray, length: int):
     return grams[at[first]].view(np.int64), first, np.append(first[1:], starts) - 1
 
 
-def _part_keys(batches, length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text_hash, text in zip(batch.column("text_hash"), batch.column("text"), strict=True):
-            keys = _parts(np.frombuffer(text.as_buffer(), np.uint8), length)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.repeat(text_hash, len(keys))], ["part", "text_hash"])
+def _block_parts(texts: pa.Table, length: int):
+    """The parts of each text, as ``_parts`` gives them; the block's distinct ones in order, and which of them each is."""
+    none = np.zeros(0, np.int64)
+    found = [_parts(np.frombuffer(text, np.uint8), length) if text.size >= length else (none, none, none)
+             for text in (x.as_buffer() for x in texts["text"])]
+    return found, *np.unique(np.concatenate([keys for keys, _, _ in found]).view(_U), return_inverse=True)
+
+
+def _part_totals(rows: pa.Table) -> pa.Table:
+    """Add up one range over all blocks; each block gets the number of sources in the order of its own parts, 0 for a single one."""
+    keys = hashes_of(rows)
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, np.concatenate([unpacked(n) for n in rows["n"]])).astype(np.int64)
+    total[total == 1] = 0
+    return pa.table([rows["block"], rows["range"], *pieces(np.cumsum([0, *map(len, keys)]), total[at])], ["block", "range", "n"])
+
+
+def _shared_parts(texts: pa.Table, counts: pa.Table, length: int, piece_rows: int) -> pa.Table:
+    """The bytes of a block's parts that have other sources."""
+    found, _, at = _block_parts(texts, length)
+    n = np.concatenate([*map(unpacked, counts.sort_by("range")["n"]), np.zeros(0, np.int64)])[at]
+    keys = np.concatenate([keys for keys, _, _ in found])
+    stops = np.cumsum([0, *(len(keys) for keys, _, _ in found)])
 
+    def listed(chosen, values):
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(chosen))[stops].astype(np.int32)), values)
 
-def _part_texts(batches, length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of those runs whose part has other sources; ``whole`` names the part if it is sorted in pieces."""
+    large = n > piece_rows
+    split = pa.StructArray.from_arrays([pa.array(keys[large]), pa.array(-(-n[large] // piece_rows))], ["part", "pieces"])
+    texts = texts.select(["text", "text_hash", "owner"]).combine_chunks()
+    batch = pa.RecordBatch.from_arrays(
+        [*(x.combine_chunks() for x in texts.columns), listed(n > 1, pa.array(keys[n > 1])), listed(large, split)],
+        ["text", "text_hash", "owner", "parts", "large"])
+    return pa.Table.from_batches(_part_texts([batch], length, found)).combine_chunks()
+
+
+def _part_texts(batches, length: int, found: list | None = None) -> Iterator[pa.RecordBatch]:
+    """The bytes of those runs whose part has other sources; ``whole`` names the part if it is sorted in pieces.
+
+    ``found`` holds the parts of each text of a single batch, if they are known.
+    """
     for batch in batches:
         for row in range(batch.num_rows):
             text = batch.column("text")[row].as_buffer()
-            keys, first, last = _parts(np.frombuffer(text, np.uint8), length)
+            keys, first, last = found[row] if found else _parts(np.frombuffer(text, np.uint8), length)
             shared = np.flatnonzero(np.isin(keys, batch.column("parts")[row].values.to_numpy()))
             data = memoryview(text)
             part, split = keys[shared], np.zeros(len(shared), bool)
@@ -153,8 +190,22 @@ def _cut(batches, length: int) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _without_spans(texts: pa.Table, spans: pa.Table, length: int) -> pa.Table:
+    """Cut the ``spans`` out of a block's first copies."""
+    spans = spans.sort_by("text_hash")
+    hashes, wanted = spans["text_hash"].to_numpy(), texts["text_hash"].to_numpy()
+    lo, hi = np.searchsorted(hashes, wanted), np.searchsorted(hashes, wanted, "right")
+    stops = np.cumsum([0, *(hi - lo)])
+    at = np.arange(stops[-1]) + np.repeat(lo - stops[:-1], hi - lo)
+    places = pa.StructArray.from_arrays([pa.array(spans[n].to_numpy()[at]) for n in ("begin", "end")], ["begin", "end"])
+    batch = pa.RecordBatch.from_arrays(
+        [texts["doc_id"].combine_chunks(), texts["text"].combine_chunks(), pa.repeat(False, len(texts)),
+         pa.ListArray.from_arrays(pa.array(stops.astype(np.int32)), places)], ["doc_id", "text", "copy", "spans"])
+    return pa.Table.from_batches(_cut([batch], length))
+
+
 def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100,
-                    piece_rows: int = PIECE_ROWS) -> DataFrame:
+                    piece_rows: int = PIECE_ROWS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier is a smaller id, or an earlier byte of the same text; a null id
@@ -162,33 +213,40 @@ def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     ``n_spans`` (maximal removed runs), ``kept_sha256`` and ``kept`` (bytes,
     which may begin or end within a character).  A null text is empty.  Rows
     equal in id and text get equal results.  ``piece_rows`` is about how many
-    places that share a gram are sorted together; it does not change the result.
+    places that share a gram are sorted together, and ``block_bytes`` how much
+    text a task holds; they do not change the result.
     """
     c = F.col
+    blocks = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // block_bytes
+    bits = int(blocks - 1).bit_length()
+    block = F.pmod("text_hash", F.lit(blocks)).alias("block")
     rows = docs.select(c(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")).withColumn("order", F.coalesce(c("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    owners = stored(rows.groupBy("text_hash").agg(F.min("order").alias("owner")), "first-copies")
-    first = rows.where(F.octet_length("text") >= length).join(owners, "text_hash").where("order = owner").select(
-        "text_hash", "owner", "text")
-    keys = stored(first.select("text_hash", "text").mapInArrow(
-        partial(_part_keys, length=length), "part long, text_hash long"), "part-keys")
-    shared = keys.groupBy("part").agg(F.count("part").alias("n")).where("n > 1")
-    pieces = F.ceil(c("n") / piece_rows)
-    wanted = keys.join(shared, "part").groupBy("text_hash").agg(
-        F.collect_set("part").alias("parts"),
-        F.collect_set(F.when(pieces > 1, F.struct("part", pieces.alias("pieces")))).alias("large"))
-    parts = first.join(wanted, "text_hash").mapInArrow(
-        partial(_part_texts, length=length), "part long, whole long, text_hash long, owner long, first long, bytes binary")
-    marked = stored(parts.repartition("part").sortWithinPartitions("part").mapInArrow(
+    copies = Window.partitionBy("block", "text_hash").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    # every step reads all columns, so that Spark can use this one shuffle for all of them
+    texts = rows.select("*", block).repartition("block").withColumn("owner", F.min("order").over(copies))
+    first = texts.where(c("order") <= c("owner"))
+
+    def part_counts(texts: pa.Table) -> pa.Table:
+        _, keys, at = _block_parts(texts, length)
+        return hash_ranges(texts["block"][0], keys, bits, n=np.bincount(at, minlength=len(keys)))
+
+    counts = first.groupBy("block").applyInArrow(part_counts, "block long, range long, start long, steps binary, n binary")
+    totals = counts.groupBy("range").applyInArrow(_part_totals, "block long, range long, n binary")
+    parts = first.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        partial(_shared_parts, length=length, piece_rows=piece_rows),
+        "part long, whole long, text_hash long, owner long, first long, bytes binary")
+    marked = parts.repartition("part").sortWithinPartitions("part").mapInArrow(
         partial(_sorted_parts, length=length),
-        "text_hash long, begin long, end long, owner long, whole long, string long"), "repeated-strings")
+        "text_hash long, begin long, end long, owner long, whole long, string long")
+    # of a part sorted in pieces, the first copies but the earliest are repeats too; all others already are
     place = F.struct("owner", "text_hash", "begin")
-    across = marked.where("whole is not null").withColumn(
-        "earliest", F.min(place).over(Window.partitionBy("whole", "string"))).where(place != c("earliest"))
-    spans = marked.where("whole is null").union(across.drop("earliest"))
-    spans = spans.groupBy("text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    found = stored(owners.join(spans, "text_hash", "left"), "repeated-spans")
+    string = F.when(c("whole").isNull(), F.xxhash64("text_hash", "begin")).otherwise(c("string"))
+    spans = marked.withColumn("earliest", F.min(place).over(Window.partitionBy("whole", string))).where(
+        c("whole").isNull() | (place != c("earliest"))).select(block, "text_hash", "begin", "end")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.join(found, "text_hash").select("doc_id", "text", (c("order") != c("owner")).alias("copy"), "spans").mapInArrow(
-        partial(_cut, length=length), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, "
-                                      "kept_sha256 string, kept binary")
+    result = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    none = F.array().cast("array<struct<begin:long,end:long>>")
+    later = texts.where(c("order") > c("owner")).select("doc_id", "text", F.lit(True).alias("copy"), none.alias("spans"))
+    return first.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+        partial(_without_spans, length=length), result).union(later.mapInArrow(partial(_cut, length=length), result))

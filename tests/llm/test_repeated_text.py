@@ -59,5 +59,16 @@ def test_a_passage_in_many_texts_is_sorted_in_pieces(spark):
     assert max(sizes.to_pylist()) < 60
 
 
+def test_blocks_share_one_shuffle_of_the_texts(spark):
+    rng = random.Random(4)
+    plain = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passages = [plain(250) for _ in range(5)]
+    rows = [(k, plain(rng.randrange(200)) + rng.choice(passages)) for k in range(120)]
+    rows += [(k + 500, rows[k][1]) for k in range(20)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), piece_rows=15, block_bytes=3_000)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found.collect()} == by_search(rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 3
+
+
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
