@@ -35,17 +35,29 @@ _PART_BYTES = 8 << 20
 _U = np.uint64
 
 
-def _parts(data: np.ndarray, length: int):
-    """(hash, first start, last start) of the runs of strings that share their smallest gram."""
+def _rolling(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each string of ``length`` bytes."""
     up, down = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, _U)
     np.cumsum((data.astype(_U) + _U(1)) * up[:len(data)], out=sums[1:])
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
-    span, starts = length - GRAM + 1, len(data) - length + 1
-    at = np.empty(starts, np.int64)
-    for a in range(0, starts, 1 << 16):
-        b = min(a + (1 << 16), starts)
-        at[a:b] = np.arange(a, b) + np.lib.stride_tricks.sliding_window_view(grams[a:b + span - 1], span).argmin(1)
+    return mix((sums[length:] - sums[:-length]) * down[:len(data) - length + 1])
+
+
+def _smallest(values: np.ndarray, span: int) -> np.ndarray:
+    """The place of the smallest of each ``span`` neighbouring values, the first of equal ones; windows double in width."""
+    at, width = np.arange(len(values), dtype=np.int32), 1
+    while width < span:
+        step = min(width, span - width)
+        at = np.where(values[step:] < values[:-step], at[step:], at[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        width += step
+    return at
+
+
+def _parts(data: np.ndarray, length: int):
+    """(hash, first start, last start) of the runs of strings that share their smallest gram."""
+    grams, starts = _rolling(data, GRAM), len(data) - length + 1
+    at = _smallest(grams, length - GRAM + 1)
     first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     return grams[at[first]].view(np.int64), first, np.append(first[1:], starts) - 1
 
@@ -111,6 +123,25 @@ def _part_texts(batches, length: int, found: list | None = None) -> Iterator[pa.
                 ["part", "whole", "text_hash", "owner", "first", "bytes"])
 
 
+def _in_order(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the strings that start ``at`` places of ``data`` with equal ones together, as they were, and which equal the one before.
+
+    Strings are ordered by a hash and then compared; if two different ones
+    share a hash, all are ordered by their bytes.
+    """
+    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(_U)[:, 0]
+    places = [*range(0, length - 8, 8), length - 8]
+    hashes = _rolling(data, length)[at]
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    left, right = at[order[:-1][same]], at[order[1:][same]]
+    if any((eight[left + k] != eight[right + k]).any() for k in places):
+        words = [eight[at + k] for k in places]
+        order = np.lexsort(words)
+        same = np.logical_and.reduce([w[order[1:]] == w[order[:-1]] for w in words])
+    return order, same
+
+
 def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
     """Runs of starts whose strings equal an earlier one.
 
@@ -123,21 +154,14 @@ def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
     row = np.repeat(np.arange(len(texts)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     at = within + np.repeat(np.cumsum(counts + length - 1) - counts - length + 1, counts)
-    words = [np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)[at + k]).view(">u8")[:, 0].astype(_U)
-             for k in [*range(0, length - 8, 8), length - 8]]
-    order = np.lexsort(words[::-1])  # stable: equal strings stay in the order of their positions
-    same = np.ones(len(order) - 1, bool)
-    for w in words:
-        same &= w[order[1:]] == w[order[:-1]]
+    order, same = _in_order(data, at, length)
     repeated = np.zeros(len(order), bool)
     repeated[order[1:][same]] = True
     edge = repeated & ~np.concatenate(([False], repeated[:-1] & (row[1:] == row[:-1])))
     stop = repeated & ~np.concatenate((repeated[1:] & (row[1:] == row[:-1]), [False]))
     a, b = np.flatnonzero(edge), np.flatnonzero(stop)
     copy = np.flatnonzero(~repeated & rows["whole"].is_valid().to_numpy()[row])
-    string = np.zeros(len(copy), _U)
-    for w in words:
-        string = mix(string * _U(3) + w[copy])
+    string = _rolling(data, length)[at[copy]] if len(copy) else np.zeros(0, _U)
     a, b = np.concatenate((a, copy)), np.concatenate((b, copy))
     offset, at = rows["first"].to_numpy(), pa.array(row[a])
     first_copy = np.arange(len(a)) >= len(a) - len(copy)

@@ -70,5 +70,15 @@ def test_blocks_share_one_shuffle_of_the_texts(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 3
 
 
+def test_strings_that_share_a_hash_are_told_apart(monkeypatch):
+    data = repeated_text.np.frombuffer(b"0123456789x0123456789y0123456789", "uint8")
+    at = repeated_text.np.arange(len(data) - 9)
+    for same_hash in (False, True):
+        if same_hash:
+            monkeypatch.setattr(repeated_text, "_rolling", lambda data, n: repeated_text.np.zeros(len(data) - n + 1, "uint64"))
+        order, same = repeated_text._in_order(data, at, 10)
+        assert [(int(a), int(b)) for a, b, s in zip(order[:-1], order[1:], same, strict=True) if s] == [(0, 11), (11, 22)]
+
+
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
