@@ -3,15 +3,18 @@
 1. One hash function turns each text into its set of shingle hashes; the k
    smallest are its sketch.  Texts with equal sets form one class, and only
    classes are compared.
-2. Inverted lists of retained values bring classes together.  A class lists
-   its ten smallest values among those that few others retain: two classes over
-   the threshold miss each other there about once in a million times.  A class
-   many of whose values are common also lists its rarest values, as many as the
-   threshold needs to be sure.
-3. A list is not compared pair by pair.  Each member first meets the list's
-   most typical member; what that links is one component, and only members
-   still in different components are then compared with each other.
-4. The sketch of a pair's union estimates its similarity.  Where the sketches
+2. A class most of whose smallest values no other class has cannot reach the
+   threshold with any.  That leaves out nearly all classes but the near copies,
+   also those that only share a common passage.
+3. Inverted lists of the ten smallest values bring the others together: two
+   classes over the threshold share none of them about once in ten million times.
+   Each member first meets the list's most typical member; what that links is
+   one component, and only members still in different components are then
+   compared with each other.
+4. Each class has a signature of 512 bits, the parity of its values in as many
+   cells.  Signatures differ in at most as many bits as the sets do in values,
+   so pairs further apart than the threshold allows are never written.
+5. The sketch of a pair's union estimates its similarity.  Where the sketches
    hold both whole sets this is exact; otherwise pairs that may reach the
    threshold are confirmed on the full sets of both texts.
 """
@@ -24,122 +27,78 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import stored
-from .text_hashes import run_hashes, shingle_sets
+from .text_hashes import shingle_sets
 
-_CELL_BITS = 18
-#: Values that every class lists, out of how many of its smallest, if at most so many classes have them there.
-_SHORT, _TRIED, _FEW = 10, 24, 64
+#: Smallest values by which all classes are sifted, and by how many the remaining ones are listed.
+_SIFTED, _LISTED = 24, 10
+_SIGNATURE_WORDS = 8
 
 
-def least_shared(size: int, k: int, threshold: float, deviations: float = 5.0) -> int:
-    """Retained values that a set of ``size`` shares with any set over the threshold.
+def least_shared(k: int, threshold: float, chance: float = 1e-7) -> int:
+    """How many of the ``k`` smallest values of a union both sets have, if they reach the threshold.
 
-    Exact while the union fits the sketch.  Beyond, the k smallest of the union
-    are a draw without replacement, whose shared part falls ``deviations``
-    standard deviations short with a chance of about 3e-7.
+    The values are a random draw from the union; fewer are shared with at most ``chance``.
     """
-    union = size / threshold
-    if union <= k:
-        return math.ceil(threshold * size - 1e-9)
-    spread = math.sqrt(k * threshold * (1 - threshold) * (union - k) / (union - 1))
-    return min(math.ceil(threshold * size - 1e-9), math.floor(threshold * k - deviations * spread))
+    below = 0.0
+    for n in range(k + 1):
+        below += math.comb(k, n) * threshold ** n * (1 - threshold) ** (k - n)
+        if below > chance:
+            return n
+    return k
 
 
-def shared_runs(k: int, threshold: float, chance: float = 1e-6) -> np.ndarray:
-    """At n: how many neighbours in sorted order a set of n values shares with any set over the threshold.
-
-    A union of u values has at most (1 - threshold) u that only one set holds;
-    they leave a stretch of shared ones at least as long as an even division.
-    Beyond ``k`` values, at the last place, only the k smallest of the union
-    are seen: there it is the longest run that is absent with at most ``chance``.
-    """
-    union = np.arange(k + 1)
-    alone = np.floor((1 - threshold) * union + 1e-9).astype(np.int64)
-    runs = -(-(union - alone) // (alone + 1))
-
-    def absent(length: int) -> float:
-        without = [1.0] * length + [1 - threshold ** length]
-        while len(without) <= k:
-            without.append(without[-1] - (1 - threshold) * threshold ** length * without[-length - 1])
-        return without[k]
-
-    runs[k] = max([1, *(n for n in range(1, int(runs[k]) + 1) if absent(n) <= chance)])
-    return np.minimum.accumulate(runs[::-1])[::-1]
+def signature(values: np.ndarray) -> np.ndarray:
+    """The parity of the number of values in each of 512 cells, as eight 64-bit words."""
+    bits = 64 * _SIGNATURE_WORDS
+    cells = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
 def _sketch_rows(batches, shingle: int, k: int) -> Iterator[pa.RecordBatch]:
-    """The id of each text's shingle set and its ``k`` smallest hashes (none for k = 0)."""
+    """The id of each text's shingle set, its ``k`` smallest hashes and its signature."""
     for batch in batches:
-        sizes, sums, kept = [], [], []
+        sizes, sums, kept, signatures = [], [], [], [np.empty(0, np.int64)]
         for found in shingle_sets(batch.column("text"), shingle):
             sizes.append(len(found))
             sums.append(int(found.sum(dtype=np.uint64) ^ np.uint64(len(found))) if len(found) else 0)
             kept.append(found[:k].view(np.int64))
+            signatures.append(signature(found))
         stops = np.cumsum([0, *map(len, kept)], dtype=np.int32)
+        words = np.arange(len(sizes) + 1, dtype=np.int32) * _SIGNATURE_WORDS
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
              pa.array(np.array(sums, np.uint64).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate([*kept, np.empty(0, np.int64)])))],
-            ["id", "text_hash", "n_shingles", "set_id", "sketch"])
-
-
-def _uncommon(classes: DataFrame) -> DataFrame:
-    """(set_id, short, uncommon): the smallest values of each class that few others have, and how many it was chosen from."""
-    tried = classes.select("set_id", F.posexplode(F.slice("sketch", 1, _TRIED)).alias("place", "value"))
-    common = tried.groupBy("value").count().where(F.col("count") > _FEW).select("value")
-    found = tried.join(common, "value", "leftanti").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("found"))
-    return found.select("set_id", F.slice("found.value", 1, _SHORT).alias("short"), F.size("found").alias("uncommon"))
+             pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate([*kept, np.empty(0, np.int64)]))),
+             pa.ListArray.from_arrays(pa.array(words), pa.array(np.concatenate(signatures)))],
+            ["id", "text_hash", "n_shingles", "set_id", "sketch", "signature"])
 
 
-def _listed_values(batches, rarity: np.ndarray, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """What each class is found under: its short list and, where that is not enough, rare values or runs of neighbours."""
-    runs = shared_runs(k, threshold)
-    usual = float(np.median(rarity))
-    common = usual + 6 * math.sqrt(usual) + _FEW
-    for batch in batches:
-        rows = batch.column("sketch")
-        values, stops = rows.flatten().to_numpy().view(np.uint64), rows.offsets.to_numpy() - rows.offsets[0].as_py()
-        sizes, kept = batch.column("n_shingles").to_numpy(), np.diff(stops)
-        owner = np.repeat(np.arange(len(rows)), kept)
-        # edits bring rare values, so the member with the most common ones is the least edited
-        often = rarity[values >> np.uint64(64 - _CELL_BITS)]
-        typical = np.bincount(owner, np.log1p(often), len(rows)) / np.maximum(kept, 1)
-        short = batch.column("short")
-        owners = [np.repeat(np.arange(len(rows)), pc.list_value_length(short).to_numpy())]
-        listed = [short.flatten().to_numpy().view(np.uint64)]
-        open_ = 4 * batch.column("uncommon").to_numpy() < 3 * np.minimum(kept, _TRIED)
-        # Two classes over the threshold both have the rarest value they share among their ``needed`` rarest.
-        needed = np.array([min(n, k) - least_shared(n, k, threshold) + 1 for n in sizes.tolist()], np.int64)
-        order = np.lexsort((values, often, owner))
-        order = order[np.arange(len(order)) - stops[owner] < needed[owner]]
-        rare = often[order] <= common
-        owners.append(owner[order][rare & open_[owner[order]]])
-        listed.append(values[order][rare & open_[owner[order]]])
-        # Where some of these are common, they are left out, and runs bring such classes together.
-        open_ &= np.bincount(owner[order], ~rare, len(rows)) > 0
-        # a class and its smallest possible partner may count on runs of different lengths
-        own, partner = runs[np.minimum(sizes, k)], runs[np.minimum(np.ceil(threshold * sizes - 1e-9).astype(np.int64), k)]
-        for length in np.unique(runs[1:]).tolist():
-            first = np.arange(max(len(values) - length + 1, 0))
-            wanted = open_ & (own >= length) & (partner <= length)
-            first = first[wanted[owner[first]] & (owner[first] == owner[first + length - 1])]
-            owners.append(owner[first])
-            listed.append(run_hashes(values, first, length))
-        owner, found = np.concatenate(owners), np.concatenate(listed)
-        once = np.lexsort((found, owner))
-        again = (np.diff(owner[once]) == 0) & (found[once][1:] == found[once][:-1])
-        once = once[np.concatenate(([True], ~again))[:len(once)]]
-        owner = owner[once]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found[once].view(np.int64)), batch.column("set_id").take(pa.array(owner)),
-             pa.array(sizes[owner]), pa.array(typical[owner])], ["value", "set_id", "n_shingles", "typical"])
+def _with_partners(classes: DataFrame, k: int, threshold: float) -> DataFrame:
+    """The classes that may reach the threshold with another, and the share of their ``k`` smallest values that others have."""
+    c = F.col
+    alone = (classes.select("set_id", F.explode(F.slice("sketch", 1, k)).alias("value"))
+             .groupBy("value").agg(F.count("set_id").alias("holders"), F.min("set_id").alias("set_id"))
+             .where("holders = 1").groupBy("set_id").agg(F.count("value").alias("alone")))
+    seen = F.least("n_shingles", F.lit(k))
+    shared = seen - F.coalesce("alone", F.lit(0))
+    whole = F.ceil(threshold * c("n_shingles") - 1e-9)
+    # a union of more than k values is seen in part
+    needed = F.when(c("n_shingles") <= threshold * k, whole).otherwise(F.least(whole, F.lit(least_shared(k, threshold))))
+    return classes.join(alone, "set_id", "left").where(shared >= needed).withColumn("typical", shared / seen).drop("alone")
+
+
+def _may_link(a: str, b: str, threshold: float) -> Column:
+    """Whether sizes and signatures of two classes (column prefixes) leave the threshold within reach."""
+    c = F.col
+    n_a, n_b = c(f"{a}n_shingles"), c(f"{b}n_shingles")
+    apart = sum(F.bit_count(c(f"{a}signature")[i].bitwiseXOR(c(f"{b}signature")[i])) for i in range(_SIGNATURE_WORDS))
+    return ((n_a >= threshold * n_b - 1e-9) & (n_b >= threshold * n_a - 1e-9)
+            & (apart <= (1 - threshold) / (1 + threshold) * (n_a + n_b) + 1e-6))
 
 
 def _estimates(batches, k: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -184,9 +143,11 @@ def _confirmed(batches, shingle: int, threshold: float) -> Iterator[pa.RecordBat
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, k: int, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b: class ids) whose similarity reaches the threshold."""
-    side = lambda n: classes.select(F.col("set_id").alias(n), F.col("sketch").alias(f"sketch_{n}"),
-                                    F.col("n_shingles").alias(f"n_{n}"), F.col("text_hash").alias(f"text_{n}"))
-    likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
+    side = lambda n: classes.select(F.col("set_id").alias(n), F.struct("n_shingles", "signature").alias(f"of_{n}"),
+                                    F.col("sketch").alias(f"sketch_{n}"), F.col("n_shingles").alias(f"n_{n}"),
+                                    F.col("text_hash").alias(f"text_{n}"))
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("of_a.", "of_b.", threshold))
+    likely = stored(near.drop("of_a", "of_b").mapInArrow(
         partial(_estimates, k=k, threshold=threshold), "a long, b long, text_a long, text_b long, sure boolean"),
         "likely-pairs")
     unsure = likely.where("not sure")
@@ -217,23 +178,20 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     rows = lambda k: docs.select(
         c(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), c(text).alias("text")).mapInArrow(
         partial(_sketch_rows, shingle=shingle, k=k),
-        f"id {id_type}, text_hash long, n_shingles long, set_id long, sketch array<long>")
+        f"id {id_type}, text_hash long, n_shingles long, set_id long, sketch array<long>, signature array<long>")
+    sifted = stored(rows(_SIFTED).drop("signature"), "hashed-texts")
+    sets = stored(sifted.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        "shingle-sets")
+    some = _with_partners(sets, _SIFTED, threshold).select("set_id")
+    # hashing the texts again is cheaper than keeping every text's whole sketch
     classes = rows(k).where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("id").alias("first_id"), F.min("text_hash").alias("text_hash"),
-        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    classes = stored(classes, "sketch-classes")
-
-    # how often values occur, by their leading bits: a table of fixed size that covers every class
-    cells = (classes.select(F.explode("sketch").alias("value"))
-             .groupBy(F.shiftrightunsigned("value", 64 - _CELL_BITS).cast("int").alias("cell")).count().toArrow())
-    rarity = np.zeros(1 << _CELL_BITS, np.int32)
-    rarity[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    sought = classes.select("sketch", "set_id", "n_shingles").join(_uncommon(classes), "set_id", "left").withColumns(
-        {"short": F.coalesce("short", F.array().cast("array<long>")), "uncommon": F.coalesce("uncommon", F.lit(0))})
-    listed = sought.mapInArrow(
-        partial(_listed_values, rarity=rarity, k=k, threshold=threshold),
-        "value long, set_id long, n_shingles long, typical double")
-    listed = stored(listed, "listed-values")
+        F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n_shingles"),
+        F.first("sketch").alias("sketch"), F.first("signature").alias("signature"))
+    classes = stored(classes.join(some, "set_id", "leftsemi"), "sketch-classes")
+    classes = stored(_with_partners(classes, k, threshold), "linkable-classes")
+
+    listed = classes.select(F.explode(F.slice("sketch", 1, _LISTED)).alias("value"), "set_id", "n_shingles", "signature", "typical")
     heads = (listed.groupBy("value").agg(F.max(F.struct("typical", "set_id")).alias("head"),
                                          F.count("value").alias("members")).where("members > 1"))
     listed = stored(listed.join(heads, "value").withColumn("head", c("head.set_id")).drop("typical", "members"),
@@ -245,24 +203,22 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     roots = stored(connected_components(links), "first-groups")
 
     grouped = listed.join(roots, c("set_id") == c("node"), "left").select(
-        "value", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+        "value", "set_id", "n_shingles", "signature", F.coalesce("root", "set_id").alias("root"))
     open_lists = (grouped.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
                   .where("lo != hi").select("value"))
     grouped = stored(grouped.join(open_lists, "value", "leftsemi"), "open-lists")
     a, b = grouped.alias("a"), grouped.alias("b")
     rest = (a.join(b, (c("a.value") == c("b.value")) & (c("a.root") != c("b.root")) & (c("a.set_id") < c("b.set_id"))
-                   & (c("a.n_shingles") >= threshold * c("b.n_shingles"))
-                   & (c("b.n_shingles") >= threshold * c("a.n_shingles")))
+                   & _may_link("a.", "b.", threshold))
             .select(c("a.set_id").alias("a"), c("b.set_id").alias("b")).distinct()
             .join(to_head.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "leftanti"))
     roots = stored(connected_components(links.union(verify(rest))), "groups")
 
-    member = classes.select("set_id", "first_id").join(roots, c("set_id") == c("node"), "left").select(
+    member = sets.select("set_id", "first_id").join(roots, c("set_id") == c("node"), "left").select(
         "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = member.join(smallest, "root").select("set_id", "component_id", c("root").alias("group"))
-    # hashing the texts again is cheaper than keeping every row's sketch
-    out = rows(0).select("id", "text_hash", "n_shingles", F.when(c("n_shingles") > 0, c("set_id")).alias("set_id"))
+    out = sifted.select("id", "text_hash", "n_shingles", F.when(c("n_shingles") > 0, c("set_id")).alias("set_id"))
     return out.join(named, "set_id", "left").select(
         c("id").alias("doc_id"), "text_hash", "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("group", F.xxhash64("id", "text_hash")).alias("group")

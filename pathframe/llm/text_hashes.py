@@ -84,14 +84,6 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U))
 
 
-def run_hashes(values: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` values that starts at a place in ``first``."""
-    total = np.full(len(first), _U(size))
-    for k in range(size):
-        total += values[first + k] * _PLACE[k]
-    return mix(total)
-
-
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words; of all words as one run if there are fewer; sorted, distinct."""
     if not len(words):

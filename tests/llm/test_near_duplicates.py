@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from pathframe.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from pathframe.llm import near_duplicates as module
+from pathframe.llm.near_duplicates import near_duplicates, signature
 
 
 def by_all_pairs(rows, threshold, size=5):
@@ -66,3 +69,33 @@ def test_repeated_rows_and_no_rows(spark):
     got = near_duplicates(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (3, 3), (5, 3)]
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_copies_too_far_apart_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(3)
+    base = ["b%d" % n for n in range(130)]  # made-up text, and copies of it with three words of their own
+    rows = []
+    for i in range(300):
+        copy = list(base)
+        for place in rng.sample(range(8, 122, 6), 3):
+            copy[place] = "own%d-%d" % (i, place)
+        rows.append((i, " ".join(copy)))
+    compared, links = [], module._links
+
+    def counted(pairs, **options):
+        compared.append(pairs.count())
+        return links(pairs, **options)
+
+    monkeypatch.setattr(module, "_links", counted)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: root for k, (_, root) in by_all_pairs(rows, 0.85).items()}
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_signatures_differ_in_at_most_as_many_bits_as_sets_in_values():
+    rng = np.random.default_rng(4)
+    for size in (1, 30, 400, 5000):
+        values = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        a, b = values[:size + size // 2], values[size // 2:]
+        bits = sum(int(x).bit_count() for x in (signature(a) ^ signature(b)).view(np.uint64))
+        assert 0 < bits <= len(np.setxor1d(a, b))
